@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import customers, payments, products, quality, sellers, trends
+from bazaar.operators import approx, customers, payments, products, quality, sellers, trends
 from bazaar.sources.tables import load_tables
 
 
@@ -252,3 +252,33 @@ def audit_orphan_references(spark: SparkSession, source: str) -> DataFrame:
 def audit_repeated_rows(spark: SparkSession, source: str) -> DataFrame:
     """Exact copies per table."""
     return quality.audit_repeated_rows(load_tables(spark, source))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buying accounts per purchase month."""
+    return approx.approx_distinct_customers_by_month(load_tables(spark, source))
+
+
+def approx_distinct_buyers_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct buying accounts per category over live orders."""
+    return approx.approx_distinct_buyers_by_category(load_tables(spark, source))
+
+
+def approx_order_share_by_payment_type(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated share of paid orders per defined payment type."""
+    return approx.approx_order_share_by_payment_type(load_tables(spark, source))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of live order value."""
+    return approx.approx_order_value_quantiles(load_tables(spark, source))
+
+
+def approx_category_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median and 90th percentile of item price per category."""
+    return approx.approx_category_price_quantiles(load_tables(spark, source))
+
+
+def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
+    """Products holding at least 1% of live units."""
+    return approx.approx_top_products(load_tables(spark, source))
