@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.operators import approx, customers, payments, products, quality, sellers, trends
+from bazaar.operators import (
+    approx,
+    baskets,
+    customers,
+    payments,
+    products,
+    quality,
+    sellers,
+    trends,
+)
 from bazaar.sources.tables import load_tables
 
 
@@ -282,3 +291,8 @@ def approx_category_price_quantiles(spark: SparkSession, source: str) -> DataFra
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """Products holding at least 1% of live units."""
     return approx.approx_top_products(load_tables(spark, source))
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Product pairs sharing at least ten orders, with support counts and lift."""
+    return baskets.products_bought_together(load_tables(spark, source))
