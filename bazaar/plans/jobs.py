@@ -14,12 +14,14 @@ from bazaar.operators import (
     approx,
     baskets,
     customers,
+    learning,
     payments,
     products,
     quality,
     sellers,
     trends,
 )
+from bazaar.functions.workspace import new_run_folder
 from bazaar.sources.tables import load_tables
 
 
@@ -296,3 +298,33 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     """Product pairs sharing at least ten orders, with support counts and lift."""
     return baskets.products_bought_together(load_tables(spark, source))
+
+
+def delivery_days_regression(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted delivery days of orders bought from June 2018 on.
+
+    The fitted model is saved in a new run folder of the session's checkpoint folder.
+    """
+    model_path = new_run_folder(spark, "delivery_days_model")
+    return learning.delivery_days_regression(load_tables(spark, source), model_path)
+
+
+def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
+    """Probability of late delivery for orders bought from June 2018 on."""
+    model_path = new_run_folder(spark, "late_delivery_model")
+    return learning.late_delivery_classifier(load_tables(spark, source), model_path)
+
+
+def repeat_purchase_propensity(spark: SparkSession, source: str) -> DataFrame:
+    """Per person, probability of another order within 90 days of the latest one."""
+    return learning.repeat_purchase_propensity(load_tables(spark, source))
+
+
+def customer_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
+    """k-means segments of persons by recency, frequency and monetary value."""
+    return learning.customer_rfm_segments(load_tables(spark, source))
+
+
+def category_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Next month's live gross revenue per category from its recent trend."""
+    return learning.category_revenue_forecast(load_tables(spark, source))
