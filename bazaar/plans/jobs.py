@@ -19,6 +19,7 @@ from bazaar.operators import (
     products,
     quality,
     sellers,
+    snapshots,
     trends,
 )
 from bazaar.functions.workspace import new_run_folder
@@ -328,3 +329,10 @@ def customer_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
 def category_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Next month's live gross revenue per category from its recent trend."""
     return learning.category_revenue_forecast(load_tables(spark, source))
+
+
+def merge_order_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the order rows of ``source`` into a new current-orders table, one row per
+    order with its most advanced snapshot."""
+    table = new_run_folder(spark, "current_orders")
+    return snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
