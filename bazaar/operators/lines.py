@@ -63,16 +63,17 @@ def live_lines(t, *order_columns: str) -> DataFrame:
 
 
 def live_order_months(t) -> DataFrame:
-    """``order_id``, ``sale_month`` and ``n``: live order rows with a purchase time,
-    counted per order and purchase month.
+    """``order_id``, ``sale_month`` and ``n`` (always 1): one row per live order row with a
+    purchase time.
 
-    Joining lines to this weights each line by the number of live rows of its order,
-    which equals joining every line to every live order row, with a key-unique order side.
+    Rows are not pre-aggregated: repeated order rows are rare, and keeping the rows lets
+    the join with per-order line totals use one shuffle on ``order_id`` for this side
+    while reusing the totals' own partitioning. Callers weight by ``n`` so that a
+    pre-aggregated input with row counts works the same way.
     """
     ts = F.col("order_purchase_timestamp")
     return (
         live_orders(t.shop_orders)
         .filter(ts.isNotNull())
-        .groupBy("order_id", month_start(ts).alias("sale_month"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .select("order_id", month_start(ts).alias("sale_month"), F.lit(1).alias("n"))
     )
