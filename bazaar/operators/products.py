@@ -9,12 +9,8 @@ to every catalogue row would.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions.common import (
     gross,
@@ -307,21 +303,30 @@ WHERE rank_in_category <= 3
 """
 
 
-# Characters stripped from both ends of a category name: space, tab and line breaks.
-OUTER_WHITESPACE = " \t\n\r\x0b\x0c"
+# Outer white space stripped from a category name: spaces, tabs and line breaks.
+OUTER_WHITESPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+
 
+def nfc(text: F.Column) -> F.Column:
+    """Unicode NFC form of a string column (null stays null).
 
-def canonical_name(raw: str | None) -> str | None:
-    """NFC form, outer white space removed, lower-cased; empty becomes None."""
-    if raw is None:
-        return None
-    name = unicodedata.normalize("NFC", raw).strip(OUTER_WHITESPACE).lower()
-    return name or None
+    Spark has no normalisation function, so this calls the ICU normaliser that ships
+    with Spark through ``java_method``; it runs in the JVM, with no Python worker.
+    """
+    composed = F.call_function(
+        "java_method",
+        F.lit("com.ibm.icu.text.Normalizer"),
+        F.lit("compose"),
+        text,
+        F.lit(False),
+    )
+    return F.when(text.isNotNull(), composed)
 
 
-@F.pandas_udf(T.StringType())
-def _canonical_names(raw: pd.Series) -> pd.Series:
-    return raw.map(canonical_name, na_action="ignore")
+def canonical_name(raw: F.Column) -> F.Column:
+    """NFC form, outer white space removed, lower-cased; an empty result becomes null."""
+    name = F.lower(F.regexp_replace(nfc(raw), OUTER_WHITESPACE, ""))
+    return F.when(name != "", name)
 
 
 def canonical_category_names(t: Tables) -> DataFrame:
@@ -329,11 +334,11 @@ def canonical_category_names(t: Tables) -> DataFrame:
     composition.
 
     One row per distinct raw name, null included: ``raw_name``, ``canonical_name`` and
-    ``products`` (distinct product ids). Spark has no Unicode normalisation function, so
-    a vectorised helper maps the names after they are reduced to one row per name.
+    ``products`` (distinct product ids). Names are reduced to one row each before they
+    are normalised.
     """
     return (
         t.products.groupBy(F.col("product_category_name").alias("raw_name"))
         .agg(F.count_distinct("product_id").alias("products"))
-        .select("raw_name", _canonical_names("raw_name").alias("canonical_name"), "products")
+        .select("raw_name", canonical_name(F.col("raw_name")).alias("canonical_name"), "products")
     )
