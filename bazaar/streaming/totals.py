@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.common import gross
-from bazaar.functions.workspace import new_run_folder
+from bazaar.functions.workspace import checkpoint_root, new_run_folder
 from bazaar.operators.lines import live_order_months
 from bazaar.operators.products import live_order_counts
 from bazaar.sources.schema import SCHEMAS
@@ -85,11 +85,23 @@ def _static(spark: SparkSession, source: str | Tables) -> Tables:
     return source if isinstance(source, Tables) else load_tables(spark, source)
 
 
-def monthly_revenue_totals(items: DataFrame, static: Tables) -> DataFrame:
-    """Streaming live gross revenue and lines per purchase month."""
+def order_side(df: DataFrame) -> DataFrame:
+    """Materialise the static order side of a stream-static join once per run.
+
+    A stream-static join re-runs the static plan in every micro-batch; a reliable
+    checkpoint of the reduced order rows lets each micro-batch read them instead of
+    scanning and aggregating the whole order table again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def monthly_revenue_totals(items: DataFrame, order_months: DataFrame) -> DataFrame:
+    """Streaming live gross revenue and lines per purchase month; ``order_months`` holds
+    ``order_id``, ``sale_month`` and a row weight ``n`` of live orders."""
     n = F.col("n")
     return (
-        items.join(live_order_months(static), "order_id")
+        items.join(order_months, "order_id")
         .groupBy("sale_month")
         .agg(
             F.sum(gross() * n).cast("decimal(38,2)").alias("total_revenue"),
@@ -98,11 +110,12 @@ def monthly_revenue_totals(items: DataFrame, static: Tables) -> DataFrame:
     )
 
 
-def seller_revenue_totals(items: DataFrame, static: Tables) -> DataFrame:
-    """Streaming live gross revenue and lines per seller."""
+def seller_revenue_totals(items: DataFrame, order_counts: DataFrame) -> DataFrame:
+    """Streaming live gross revenue and lines per seller; ``order_counts`` holds
+    ``order_id`` and ``n``, the live rows of that order."""
     n = F.col("n")
     return (
-        items.join(live_order_counts(static.shop_orders), "order_id")
+        items.join(order_counts, "order_id")
         .groupBy("seller_id")
         .agg(
             F.sum(gross() * n).cast("decimal(38,2)").alias("total_revenue"),
@@ -111,12 +124,15 @@ def seller_revenue_totals(items: DataFrame, static: Tables) -> DataFrame:
     )
 
 
-def category_revenue_totals(items: DataFrame, static: Tables) -> DataFrame:
-    """Streaming live gross revenue and lines per product category (as stored)."""
+def category_revenue_totals(
+    items: DataFrame, order_counts: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Streaming live gross revenue and lines per product category (as stored);
+    ``categories`` holds ``product_id`` and ``product_category_name``."""
     n = F.col("n")
     return (
-        items.join(live_order_counts(static.shop_orders), "order_id")
-        .join(static.products.select("product_id", "product_category_name"), "product_id")
+        items.join(order_counts, "order_id")
+        .join(categories, "product_id")
         .groupBy("product_category_name")
         .agg(
             F.sum(gross() * n).cast("decimal(38,2)").alias("total_revenue"),
@@ -163,7 +179,9 @@ def streaming_monthly_revenue(
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_monthly_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     run_complete_totals(
-        monthly_revenue_totals(items, _static(spark, source)), paths, "monthly_revenue"
+        monthly_revenue_totals(items, order_side(live_order_months(_static(spark, source)))),
+        paths,
+        "monthly_revenue",
     )
     return spark.read.parquet(paths.output).select("sale_month", "total_revenue", "items")
 
@@ -175,7 +193,9 @@ def streaming_seller_revenue(
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_seller_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     run_complete_totals(
-        seller_revenue_totals(items, _static(spark, source)), paths, "seller_revenue"
+        seller_revenue_totals(items, order_side(live_order_counts(_static(spark, source).shop_orders))),
+        paths,
+        "seller_revenue",
     )
     return spark.read.parquet(paths.output).select("seller_id", "total_revenue", "items")
 
@@ -186,8 +206,15 @@ def streaming_category_revenue(
     """Stream ``order_items`` and keep live gross revenue and lines per category."""
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_category_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
+    static = _static(spark, source)
     run_complete_totals(
-        category_revenue_totals(items, _static(spark, source)), paths, "category_revenue"
+        category_revenue_totals(
+            items,
+            order_side(live_order_counts(static.shop_orders)),
+            static.products.select("product_id", "product_category_name"),
+        ),
+        paths,
+        "category_revenue",
     )
     return spark.read.parquet(paths.output).select(
         "product_category_name", "total_revenue", "items"
