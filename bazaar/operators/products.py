@@ -342,3 +342,46 @@ def canonical_category_names(t: Tables) -> DataFrame:
         .agg(F.count_distinct("product_id").alias("products"))
         .select("raw_name", canonical_name(F.col("raw_name")).alias("canonical_name"), "products")
     )
+
+
+def category_revenue_share(t: Tables) -> DataFrame:
+    """Each category's live gross revenue and its share of all live gross revenue.
+
+    ``share_pct`` is ``100 * category total / grand total`` rounded once to 2 decimals,
+    halves away from zero; the one-row grand total is broadcast. The null category is a
+    group, and every joined row counts, as in :func:`top_revenue_categories`.
+    """
+    per_category = (
+        live_product_totals(t)
+        .join(_categories(t), "product_id")
+        .groupBy("product_category_name")
+        .agg(F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
+    )
+    total = per_category.agg(F.sum("total_revenue").alias("all_revenue"))
+    return per_category.crossJoin(F.broadcast(total)).select(
+        "product_category_name",
+        "total_revenue",
+        round_ratio(F.col("total_revenue") * 100, F.col("all_revenue"), 2).alias("share_pct"),
+    )
+
+
+CATEGORY_REVENUE_SHARE_SQL = """
+WITH c AS (
+  SELECT p.product_category_name,
+         CAST(sum(oi.price + oi.freight_value) AS DECIMAL(38,2)) AS total_revenue
+  FROM order_items oi
+  JOIN shop_orders o ON oi.order_id = o.order_id
+  JOIN products p ON oi.product_id = p.product_id
+  WHERE o.order_status NOT IN ('canceled', 'unavailable')
+  GROUP BY p.product_category_name
+), q AS (
+  SELECT *, CAST(total_revenue * 100 AS HUGEINT) * 100 * 100 AS n,
+         (SELECT CAST(sum(total_revenue) * 100 AS HUGEINT) FROM c) AS d
+  FROM c
+)
+SELECT product_category_name, total_revenue,
+       CASE WHEN d <> 0 THEN CAST(CAST(
+         sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DECIMAL(38,0)) * 0.01
+         AS DECIMAL(38,2)) END AS share_pct
+FROM q
+"""

@@ -336,3 +336,13 @@ def merge_order_snapshots(spark: SparkSession, source: str) -> DataFrame:
     order with its most advanced snapshot."""
     table = new_run_folder(spark, "current_orders")
     return snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
+
+
+def order_fulfilment_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Orders reaching approval, carrier and delivery per month, with step durations."""
+    return trends.order_fulfilment_funnel(load_tables(spark, source))
+
+
+def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
+    """Each category's share of live gross revenue."""
+    return products.category_revenue_share(load_tables(spark, source))
