@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -46,10 +47,8 @@ def make_lines(large_orders: int, seed: int):
 @pytest.mark.parametrize("large_orders", [0, 2, 6])
 def test_matches_brute_force(spark, large_orders):
     lines = make_lines(large_orders, seed=large_orders)
-    rows = [(o, i, p, "s", None, None, None) for i, (o, p) in enumerate(lines)]
-    from datetime import datetime
-
-    rows = [(o, i, p, s, datetime(2018, 1, 1), None, None) for (o, i, p, s, _, _, _) in rows]
+    shipping = datetime(2018, 1, 1)
+    rows = [(o, i, p, "s", shipping, None, None) for i, (o, p) in enumerate(lines)]
     t = frames_to_tables(spark, {"order_items": rows})
     min_orders = 5
     got = {
