@@ -65,10 +65,10 @@ def approx_order_share_by_payment_type(t: Tables, lg_k: int = SKETCH_LG_K) -> Da
         .join(t.shop_orders.select("order_id"), "order_id", "left_semi")
     )
     sketches = pairs.groupBy("payment_type").agg(F.hll_sketch_agg("order_id", lg_k).alias("sk"))
-    total = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("all_orders"))
-    return sketches.crossJoin(F.broadcast(total)).select(
+    all_orders = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sk"))).scalar()
+    return sketches.select(
         "payment_type",
-        (F.hll_sketch_estimate("sk") * 100.0 / F.col("all_orders")).alias("percentage_orders"),
+        (F.hll_sketch_estimate("sk") * 100.0 / all_orders).alias("percentage_orders"),
     )
 
 
@@ -137,12 +137,11 @@ def approx_top_products(t: Tables, support: float = 0.01) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("n").cast("bigint").alias("units_estimate"))
     )
-    total = units.agg(F.sum("units_estimate").alias("all_units"))
+    all_units = units.agg(F.sum("units_estimate")).scalar()
     return (
-        units.crossJoin(F.broadcast(total))
-        .filter(
+        units.filter(
             F.col("units_estimate") * F.lit(SUPPORT_SCALE)
-            >= F.col("all_units") * F.lit(round(support * SUPPORT_SCALE))
+            >= all_units * F.lit(round(support * SUPPORT_SCALE))
         )
         .select("product_id", "units_estimate")
     )

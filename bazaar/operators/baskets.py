@@ -52,7 +52,7 @@ def products_bought_together(
         .distinct()
     )
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_p"))
-    total = baskets.agg(F.count_distinct("order_id").alias("total_orders"))
+    total_orders = baskets.agg(F.count_distinct("order_id")).scalar()
     frequent = baskets.join(
         support.filter(F.col("orders_p") >= min_orders).select("product_id"),
         "product_id",
@@ -97,7 +97,6 @@ def products_bought_together(
         counts.filter(F.col("orders_together") >= min_orders)
         .join(sup_a, "product_a")
         .join(sup_b, "product_b")
-        .crossJoin(F.broadcast(total))
         .select(
             "product_a",
             "product_b",
@@ -106,7 +105,7 @@ def products_bought_together(
             F.col("orders_b").cast("bigint").alias("orders_b"),
             (
                 F.col("orders_together").cast("double")
-                * F.col("total_orders")
+                * total_orders
                 / (F.col("orders_a").cast("double") * F.col("orders_b"))
             ).alias("lift"),
         )

@@ -195,19 +195,17 @@ def above_average_products(t: Tables) -> DataFrame:
     """Products whose live units exceed the mean over products that sold.
 
     Each line is one unit. The comparison ``units * products > all units`` is exact. The
-    one-row totals are broadcast; their size is fixed at one row.
+    two totals are scalar subqueries over the per-product counts, computed once.
     """
     units = (
         t.order_items.join(live_order_counts(t.shop_orders), "order_id")
         .groupBy("product_id")
         .agg(F.sum("n").alias("total_quantity_sold"))
     )
-    totals = units.agg(
-        F.sum("total_quantity_sold").alias("all_units"), F.count(F.lit(1)).alias("products")
-    )
+    all_units = units.agg(F.sum("total_quantity_sold")).scalar()
+    products = units.agg(F.count(F.lit(1))).scalar()
     return (
-        units.crossJoin(F.broadcast(totals))
-        .filter(F.col("total_quantity_sold") * F.col("products") > F.col("all_units"))
+        units.filter(F.col("total_quantity_sold") * products > all_units)
         .select("product_id", F.col("total_quantity_sold").cast("bigint"))
         .orderBy(F.desc_nulls_first("total_quantity_sold"), F.asc_nulls_last("product_id"))
     )
@@ -348,7 +346,7 @@ def category_revenue_share(t: Tables) -> DataFrame:
     """Each category's live gross revenue and its share of all live gross revenue.
 
     ``share_pct`` is ``100 * category total / grand total`` rounded once to 2 decimals,
-    halves away from zero; the one-row grand total is broadcast. The null category is a
+    halves away from zero; the grand total is a scalar subquery. The null category is a
     group, and every joined row counts, as in :func:`top_revenue_categories`.
     """
     per_category = (
@@ -357,11 +355,11 @@ def category_revenue_share(t: Tables) -> DataFrame:
         .groupBy("product_category_name")
         .agg(F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
     )
-    total = per_category.agg(F.sum("total_revenue").alias("all_revenue"))
-    return per_category.crossJoin(F.broadcast(total)).select(
+    all_revenue = per_category.agg(F.sum("total_revenue")).scalar()
+    return per_category.select(
         "product_category_name",
         "total_revenue",
-        round_ratio(F.col("total_revenue") * 100, F.col("all_revenue"), 2).alias("share_pct"),
+        round_ratio(F.col("total_revenue") * 100, all_revenue, 2).alias("share_pct"),
     )
 
 
