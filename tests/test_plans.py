@@ -67,3 +67,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_top_k_merges_per_task_results(spark, sf0001):
     plan = plan_of(jobs.top_revenue_categories(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_pairwise_join_in_plan(spark, sf0001, name):
+    plan = formatted(spark, getattr(jobs, name)(spark, sf0001))
+    assert not any(node in plan for node in PAIR_JOINS), plan
