@@ -1,23 +1,30 @@
 """Products bought together: pairs of products that share many orders.
 
-Counting is exact and avoids enumerating every pair inside a very large order:
+Counting is exact and never enumerates every pair inside a very large order:
 
 1. A pair can reach ``min_orders`` shared orders only if each product is in at least
    ``min_orders`` orders, so baskets are first reduced to such frequent products.
 2. Orders with at most ``basket_limit`` frequent products ("small" baskets) emit their
    pairs; that is at most ``basket_limit**2 / 2`` pairs per order.
 3. Larger baskets are counted without enumerating their pairs. With ``G`` large
-   baskets, a pair reaches ``min_orders`` only if its small-basket count is at least
-   ``min_orders - G``; for just those candidates, the large baskets holding both products
-   are counted with two equi-joins. Pairs seen only in large baskets have at most ``G``
-   shared orders and cannot qualify while ``G < min_orders``. Only when there are at least
-   ``min_orders`` large baskets are their pairs enumerated, because such pairs can then
-   be part of the answer.
+   baskets, a pair seen in small baskets can qualify only if its small-basket count is at
+   least ``min_orders - G``; for just those candidates, the large baskets holding both
+   products are counted with two equi-joins.
+4. A pair seen only in large baskets needs ``min_orders`` large baskets in common. Such
+   pairs are found with a prefix filter: order the large baskets by size, and let each
+   product keep all of its large baskets except its last ``min_orders - 1``. Two products
+   sharing ``min_orders`` large baskets must share one they both keep, so only the pairs
+   of kept entries inside a basket become candidates, and those are verified exactly as
+   in step 3. The largest baskets come last and are the ones products drop, and when
+   ``G < min_orders`` no product keeps anything. The last ``min_orders - 1`` baskets per
+   product come from a row-number filter, which Spark limits on each map partition before
+   the shuffle, so no product's baskets gather in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bazaar.sources.tables import Tables
@@ -35,6 +42,27 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _large_only_candidates(sized: DataFrame, basket_limit: int, min_orders: int) -> DataFrame:
+    """Candidate pairs that could share ``min_orders`` large baskets (a prefix filter).
+
+    Each product drops its last ``min_orders - 1`` large baskets in (size, order_id)
+    order and keeps the rest; only pairs kept in the same basket are returned.
+    """
+    large = sized.filter(F.col("basket_size") > basket_limit)
+    last_first = Window.partitionBy("product_id").orderBy(
+        F.col("basket_size").desc(), F.col("order_id").desc()
+    )
+    dropped = (
+        large.withColumn("from_end", F.row_number().over(last_first))
+        .filter(F.col("from_end") < min_orders)
+        .select("product_id", "order_id")
+    )
+    kept = large.select("order_id", "product_id").join(
+        dropped, ["product_id", "order_id"], "left_anti"
+    )
+    return _pairs_within(kept).select("product_a", "product_b")
+
+
 def products_bought_together(
     t: Tables, min_orders: int = 10, basket_limit: int = 100
 ) -> DataFrame:
@@ -66,29 +94,31 @@ def products_bought_together(
     counts = _pairs_within(small)
 
     large_baskets = large.select("order_id").distinct().count()
-    if 0 < large_baskets < min_orders:
-        candidates = counts.filter(F.col("orders_together") >= min_orders - large_baskets)
+    if large_baskets:
         in_a = large.select("order_id", F.col("product_id").alias("product_a"))
         in_b = large.select("order_id", F.col("product_id").alias("product_b"))
+        candidates = counts.filter(F.col("orders_together") >= min_orders - large_baskets)
+        pairs = candidates.select("product_a", "product_b")
+        if large_baskets >= min_orders:
+            pairs = pairs.unionByName(_large_only_candidates(sized, basket_limit, min_orders))
+            pairs = pairs.distinct()
         large_hits = (
-            candidates.select("product_a", "product_b")
-            .join(in_a, "product_a")
+            pairs.join(in_a, "product_a")
             .join(in_b, ["order_id", "product_b"])
             .groupBy("product_a", "product_b")
             .agg(F.count(F.lit(1)).alias("large_together"))
         )
-        counts = candidates.join(large_hits, ["product_a", "product_b"], "left").select(
-            "product_a",
-            "product_b",
-            (F.col("orders_together") + F.coalesce("large_together", F.lit(0))).alias(
-                "orders_together"
-            ),
-        )
-    elif large_baskets >= min_orders:
         counts = (
-            counts.unionByName(_pairs_within(large))
-            .groupBy("product_a", "product_b")
-            .agg(F.sum("orders_together").alias("orders_together"))
+            pairs.join(candidates, ["product_a", "product_b"], "left")
+            .join(large_hits, ["product_a", "product_b"], "left")
+            .select(
+                "product_a",
+                "product_b",
+                (
+                    F.coalesce("orders_together", F.lit(0))
+                    + F.coalesce("large_together", F.lit(0))
+                ).alias("orders_together"),
+            )
         )
 
     sup_a = support.select(F.col("product_id").alias("product_a"), F.col("orders_p").alias("orders_a"))

@@ -28,7 +28,7 @@ def brute(lines, min_orders):
     }
 
 
-def make_lines(large_orders: int, seed: int):
+def make_lines(large_orders: int, seed: int, layout: str = "nested"):
     rng = random.Random(seed)
     products = [f"p{i:02d}" for i in range(12)]
     lines = []
@@ -37,16 +37,26 @@ def make_lines(large_orders: int, seed: int):
             lines.append((f"o{o:03d}", p))
             if rng.random() < 0.2:
                 lines.append((f"o{o:03d}", p))  # a repeated line adds nothing
+    extra = [f"q{i:02d}" for i in range(40)]
     for o in range(large_orders):
-        for p in products[: 8 + o % 3]:
+        if layout == "nested":
+            members = products[: 8 + o % 3]
+        elif layout == "random":
+            members = rng.sample(products + extra[:8], rng.randint(6, 16))
+        else:
+            members = extra[o * 6 % 40 : o * 6 % 40 + 6] + products[o % 2 :: 2]
+        for p in members:
             lines.append((f"big{o}", p))
     lines.append(("o000", None))
     return lines
 
 
-@pytest.mark.parametrize("large_orders", [0, 2, 6])
-def test_matches_brute_force(spark, large_orders):
-    lines = make_lines(large_orders, seed=large_orders)
+@pytest.mark.parametrize(
+    "large_orders,layout",
+    [(0, "nested"), (2, "nested"), (6, "nested"), (9, "random"), (14, "random"), (12, "split")],
+)
+def test_matches_brute_force(spark, large_orders, layout):
+    lines = make_lines(large_orders, seed=large_orders, layout=layout)
     shipping = datetime(2018, 1, 1)
     rows = [(o, i, p, "s", shipping, None, None) for i, (o, p) in enumerate(lines)]
     t = frames_to_tables(spark, {"order_items": rows})
