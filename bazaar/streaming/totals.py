@@ -1,15 +1,18 @@
 """Structured Streaming jobs that keep marketplace totals current.
 
 New table files arrive in a folder; each job reads them as a stream with the declared
-schema, keeps its running state in a checkpoint folder and rewrites a small totals table
-after every micro-batch. Restarting a job with the same checkpoint resumes where it
-stopped: the file source remembers which files it has read and the aggregation state is
-restored, so no row is counted twice or lost.
-
-Aggregates run in ``complete`` mode: the state holds one row per key (month, seller,
-category, ...), and each micro-batch writes the whole, small result table with an
-overwrite, which is idempotent if a batch is replayed after a failure. Streaming order
-lines join the order table as a static side, reduced first to one row per order.
+schema, keeps its running state in a checkpoint folder and records its totals after every
+micro-batch. Restarting a job with the same checkpoint resumes where it stopped: the file
+source remembers which files it has read and the aggregation state is restored, so no row
+is counted twice or lost.
+
+Aggregates run in ``update`` mode: the state holds one row per key (month, seller,
+category, ...), and each micro-batch writes only the keys it changed, with their new
+totals, to its own ``batch_id=N`` folder. Rewriting that folder is idempotent if a batch
+is replayed after a failure, and a batch's cost grows with its changes rather than with
+the number of keys. The current totals are the row from the highest batch per key.
+Streaming order lines join the order table as a static side, reduced first to one row
+per order.
 """
 
 from __future__ import annotations
@@ -58,19 +61,20 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def run_complete_totals(
+def run_keyed_totals(
     totals: DataFrame, paths: StreamPaths, name: str, until_caught_up: bool = True
 ):
-    """Run a streaming aggregate, overwriting ``paths.output`` with the full totals after
-    each micro-batch. With ``until_caught_up`` it processes what is available and stops;
-    otherwise it returns the running query."""
+    """Run a streaming aggregate in update mode; micro-batch ``N`` writes the keys it
+    changed, with their new totals, to ``paths.output/batch_id=N``. With
+    ``until_caught_up`` it processes what is available and stops; otherwise it returns
+    the running query."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.output)
+        batch.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
 
     writer = (
         totals.writeStream.queryName(name)
-        .outputMode("complete")
+        .outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(write)
     )
@@ -81,6 +85,17 @@ def run_complete_totals(
     return writer.start()
 
 
+def current_totals(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest totals per key from the batch folders under ``output``; null keys are
+    groups of their own."""
+    return (
+        spark.read.parquet(output)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+        .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+    )
+
+
 def _static(spark: SparkSession, source: str | Tables) -> Tables:
     return source if isinstance(source, Tables) else load_tables(spark, source)
 
@@ -178,12 +193,12 @@ def streaming_monthly_revenue(
     """
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_monthly_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
-    run_complete_totals(
+    run_keyed_totals(
         monthly_revenue_totals(items, order_side(live_order_months(_static(spark, source)))),
         paths,
         "monthly_revenue",
     )
-    return spark.read.parquet(paths.output).select("sale_month", "total_revenue", "items")
+    return current_totals(spark, paths.output, ["sale_month"], ["total_revenue", "items"])
 
 
 def streaming_seller_revenue(
@@ -192,12 +207,12 @@ def streaming_seller_revenue(
     """Stream ``order_items`` and keep live gross revenue and lines per seller."""
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_seller_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
-    run_complete_totals(
+    run_keyed_totals(
         seller_revenue_totals(items, order_side(live_order_counts(_static(spark, source).shop_orders))),
         paths,
         "seller_revenue",
     )
-    return spark.read.parquet(paths.output).select("seller_id", "total_revenue", "items")
+    return current_totals(spark, paths.output, ["seller_id"], ["total_revenue", "items"])
 
 
 def streaming_category_revenue(
@@ -207,7 +222,7 @@ def streaming_category_revenue(
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_category_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     static = _static(spark, source)
-    run_complete_totals(
+    run_keyed_totals(
         category_revenue_totals(
             items,
             order_side(live_order_counts(static.shop_orders)),
@@ -216,8 +231,8 @@ def streaming_category_revenue(
         paths,
         "category_revenue",
     )
-    return spark.read.parquet(paths.output).select(
-        "product_category_name", "total_revenue", "items"
+    return current_totals(
+        spark, paths.output, ["product_category_name"], ["total_revenue", "items"]
     )
 
 
@@ -227,8 +242,8 @@ def streaming_order_status_counts(
     """Stream ``shop_orders`` and count rows per purchase day and stored status."""
     paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_order_status_counts"))
     orders = stream_table(spark, arrivals or source, "shop_orders")
-    run_complete_totals(order_status_totals(orders), paths, "order_status_counts")
-    return spark.read.parquet(paths.output).select("purchase_day", "order_status", "order_rows")
+    run_keyed_totals(order_status_totals(orders), paths, "order_status_counts")
+    return current_totals(spark, paths.output, ["purchase_day", "order_status"], ["order_rows"])
 
 
 def streaming_payment_type_totals(
@@ -237,24 +252,26 @@ def streaming_payment_type_totals(
     """Stream ``payments`` and keep rows, value and distinct orders per payment type.
 
     Rows and value come from one streaming aggregate; distinct orders from a second one
-    over deduplicated (type, order) pairs. The two small totals tables are joined on the
-    type, null types matching each other.
+    over deduplicated (type, order) pairs. The two totals are joined on the type, null
+    types matching each other.
     """
     folder = folder or new_run_folder(spark, "streaming_payment_type_totals")
     rows_paths = StreamPaths.under(f"{folder}/rows")
     orders_paths = StreamPaths.under(f"{folder}/orders")
-    run_complete_totals(
+    run_keyed_totals(
         payment_type_row_totals(stream_table(spark, arrivals or source, "payments")),
         rows_paths,
         "payment_type_rows",
     )
-    run_complete_totals(
+    run_keyed_totals(
         payment_type_order_totals(stream_table(spark, arrivals or source, "payments")),
         orders_paths,
         "payment_type_orders",
     )
-    rows = spark.read.parquet(rows_paths.output).alias("r")
-    orders = spark.read.parquet(orders_paths.output).alias("o")
+    rows = current_totals(
+        spark, rows_paths.output, ["payment_type"], ["payments", "total_value"]
+    ).alias("r")
+    orders = current_totals(spark, orders_paths.output, ["payment_type"], ["orders"]).alias("o")
     return rows.join(
         orders, F.col("r.payment_type").eqNullSafe(F.col("o.payment_type")), "full"
     ).select(
