@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,7 @@ def read_loaded(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def loaded_tables(spark: SparkSession, location: str) -> Tables:
     """The six loaded tables under ``location`` as a ``Tables`` bundle."""
-    return Tables(**{t: read_loaded(spark, location, t) for t in TABLE_NAMES})
+    return Tables(**{t: partial(read_loaded, spark, location, t) for t in TABLE_NAMES})
 
 
 def _ledger(spark: SparkSession, location: str) -> DataFrame:

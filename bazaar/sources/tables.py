@@ -8,27 +8,66 @@ declared types fails instead of silently changing an analysis.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from functools import partial
+from typing import Callable, Union
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.sources.schema import SCHEMAS
 
+TableSource = Union[DataFrame, Callable[[], DataFrame]]
+
 
-@dataclass(frozen=True)
 class Tables:
-    """The six marketplace tables as DataFrames with the declared columns."""
+    """The six marketplace tables as DataFrames with the declared columns.
+
+    Each table is given as a DataFrame or as a function that makes one. A function runs
+    the first time its table is used, so a job only lists the files of the tables it
+    actually reads; on large inputs that listing is a noticeable cost on the driver.
+    """
+
+    NAMES = ("customers", "shop_orders", "order_items", "payments", "products", "sellers")
+
+    def __init__(self, **tables: TableSource) -> None:
+        if set(tables) != set(self.NAMES):
+            raise TypeError(f"Tables needs exactly {', '.join(self.NAMES)}")
+        self._given = tables
+        self._bound: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """One table by name, made on first use."""
+        if name not in self._bound:
+            given = self._given[name]
+            self._bound[name] = given if isinstance(given, DataFrame) else given()
+        return self._bound[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    @property
+    def shop_orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.table("order_items")
 
-    customers: DataFrame
-    shop_orders: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
-    products: DataFrame
-    sellers: DataFrame
+    @property
+    def payments(self) -> DataFrame:
+        return self.table("payments")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def sellers(self) -> DataFrame:
+        return self.table("sellers")
 
     def items(self) -> list[tuple[str, DataFrame]]:
         """(table name, DataFrame) pairs in a fixed order."""
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in self.NAMES]
 
 
 def table_path(source: str, table: str) -> str:
@@ -44,19 +83,19 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 def load_tables(spark: SparkSession, source: str) -> Tables:
     """Scan the six tables stored as ``<source>/<table>.parquet``.
 
-    Reading is lazy: each analysis prunes columns and pushes filters into these scans.
+    Reading is lazy: a table's files are listed only when an analysis uses it, and each
+    analysis prunes columns and pushes filters into these scans.
     """
-    return Tables(**{name: read_table(spark, source, name) for name in SCHEMAS})
+    return Tables(**{name: partial(read_table, spark, source, name) for name in SCHEMAS})
 
 
 def catalog_tables(spark: SparkSession, database: str) -> Tables:
     """Bind the six tables of a catalog database, keeping only the declared columns."""
-    return Tables(
-        **{
-            name: spark.table(f"`{database}`.`{name}`").select(*schema.fieldNames())
-            for name, schema in SCHEMAS.items()
-        }
-    )
+    return Tables(**{name: partial(_catalog_table, spark, database, name) for name in SCHEMAS})
+
+
+def _catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    return spark.table(f"`{database}`.`{name}`").select(*SCHEMAS[name].fieldNames())
 
 
 def frames_to_tables(spark: SparkSession, rows: dict[str, list[tuple]]) -> Tables:
