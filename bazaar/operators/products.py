@@ -356,10 +356,10 @@ def category_revenue_share(t: Tables) -> DataFrame:
         .agg(F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
     )
     all_revenue = per_category.agg(F.sum("total_revenue")).scalar()
-    return per_category.select(
+    return per_category.withColumn("all_revenue", all_revenue).select(
         "product_category_name",
         "total_revenue",
-        round_ratio(F.col("total_revenue") * 100, all_revenue, 2).alias("share_pct"),
+        round_ratio(F.col("total_revenue") * 100, F.col("all_revenue"), 2).alias("share_pct"),
     )
 
 

@@ -191,11 +191,15 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_i
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
     """``n_rows``, ``n_distinct`` (nulls equal to nulls) and ``n_extra_copies`` of a table."""
     n_distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(table).alias("table_name"),
-        "n_rows",
-        n_distinct.alias("n_distinct"),
-        (F.col("n_rows") - n_distinct).alias("n_extra_copies"),
+    return (
+        df.agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("n_distinct", n_distinct)
+        .select(
+            F.lit(table).alias("table_name"),
+            "n_rows",
+            "n_distinct",
+            (F.col("n_rows") - F.col("n_distinct")).alias("n_extra_copies"),
+        )
     )
 
 

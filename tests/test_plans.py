@@ -76,3 +76,24 @@ PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 def test_no_pairwise_join_in_plan(spark, sf0001, name):
     plan = formatted(spark, getattr(jobs, name)(spark, sf0001))
     assert not any(node in plan for node in PAIR_JOINS), plan
+
+
+def _subquery_bodies(plan: str) -> list[str]:
+    """The text of each scalar subquery section, with plan ids and node numbers removed."""
+    import re
+
+    sections = plan.split("\nSubquery:")[1:]
+    strip = [r"#\d+L?", r"\[id=#?\d+\]", r"\(\d+\)", r"plan_id=\d+", r"^\d+ Hosting operator id = \d+"]
+    bodies = []
+    for section in sections:
+        body = section.split("\n", 1)[1] if "\n" in section else ""
+        for pattern in strip:
+            body = re.sub(pattern, "", body, flags=re.M)
+        bodies.append(body)
+    return bodies
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_each_grand_total_runs_once(spark, sf0001, name):
+    bodies = _subquery_bodies(formatted(spark, getattr(jobs, name)(spark, sf0001)))
+    assert len(bodies) == len(set(bodies)), f"{name} plans the same subquery {len(bodies)} times"
