@@ -5,10 +5,13 @@ Orders are live, dates in 2018 and freight zero unless a case says otherwise.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from datetime import datetime
 from decimal import Decimal as D
 
 from bazaar.operators import customers, payments, products, quality, trends
+from bazaar.plans import jobs
 from bazaar.sources.tables import frames_to_tables
 
 JAN = datetime(2018, 1, 10, 12)
@@ -306,3 +309,10 @@ def test_monthly_growth_counts_items_per_payment_row(spark):
         ("voucher", datetime(2018, 1, 1), D("200.00"), None),
         ("voucher", datetime(2018, 3, 1), D("100.00"), D("-50.00")),
     ]
+
+
+def test_jobs_open_only_the_tables_they_read(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="payments-only-", dir="/tmp")
+    shutil.copy(f"{sf0001}/payments.parquet", f"{folder}/payments.parquet")
+    got = jobs.avg_payment_by_type(spark, folder).collect()
+    assert got == jobs.avg_payment_by_type(spark, sf0001).collect()
