@@ -123,3 +123,30 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[n
             yield np.unique(all_runs[a : b - size + 1])
         else:
             yield window_hashes(found.hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
+
+
+class SlotIndex:
+    """Numbers distinct hashes in the order they first appear, for values computed once each."""
+
+    def __init__(self) -> None:
+        self._known = np.zeros(0, np.uint64)
+        self._slots = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return self._known.size
+
+    def place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of every hash, and where each hash that is new first stands.
+
+        New hashes take the next free slots in the order of the second array.
+        """
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self._known, distinct)
+        old = at < self._known.size
+        old[old] = self._known[at[old]] == distinct[old]
+        slots = np.empty(distinct.size, np.int64)
+        slots[old] = self._slots[at[old]]
+        slots[~old] = np.arange(self._known.size, self._known.size + distinct.size - old.sum())
+        self._slots = np.insert(self._slots, at[~old], slots[~old])
+        self._known = np.insert(self._known, at[~old], distinct[~old])
+        return slots[inverse], first[~old]
