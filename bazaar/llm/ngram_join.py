@@ -248,7 +248,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
 
 
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Documents without words are in no group and stay.

@@ -208,6 +208,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measure_documents(read_table(spark, folder, "documents"))
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_low_quality(docs: DataFrame) -> DataFrame:
     """Drop documents that any quality rule rejects."""
     return filter_documents(docs)

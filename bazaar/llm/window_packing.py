@@ -135,10 +135,10 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
 
 def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed windows, with a checksum of its ids."""
-    return pack_stage(spark, read_table(spark, folder, "documents"), folder)
+    return pack_stage(read_table(spark, folder, "documents"))
 
 
-def pack_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack_stage(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` and describe each piece by the checksum of its ids."""
     return pack_documents(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"

@@ -153,3 +153,11 @@ class SlotIndex:
         self._slots = np.insert(self._slots, at[~old], slots[~old])
         self._known = np.insert(self._known, at[~old], distinct[~old])
         return slots[inverse], first[~old]
+
+
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run hashes[start:end], which depends on the order of its values."""
+    power, inverse = _power_tables(hashes.size + 1)
+    total = np.zeros(hashes.size + 1, np.uint64)
+    np.cumsum(hashes * power[: hashes.size], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
