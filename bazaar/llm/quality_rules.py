@@ -143,7 +143,7 @@ def cascade(batch: TextBatch, rules: Sequence[Rule]) -> np.ndarray:
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Rules by rejections per second on at most ``sample_rows`` texts, best first."""
-    sample = docs.select("text").limit(sample_rows).toArrow().column("text")
+    sample = pa.array([row.text for row in docs.select("text").take(sample_rows)], pa.string())
     spent, rejected = dict.fromkeys(rules, 1e-6), dict.fromkeys(rules, 0)
     for *_, data, offsets in text_slices(sample):
         batch = TextBatch(data, offsets)
