@@ -30,8 +30,11 @@ from bazaar.llm.words import mix, shingle_sets, text_slices
 FREQUENT_LIMIT = 1 << 17
 """Most frequent n-grams kept to rank segments; they steer cost, never the result."""
 
-HUB_TURNS = 6
-PAIRS_PER_NODE = 16
+LISTED_SETS = 32
+"""Sets that share a key are compared pair by pair up to this many, and in blocks beyond it."""
+
+BLOCK_SETS = 512
+BLOCK_GRAMS = 400_000
 BAND_GROWTH = 1.6
 
 
@@ -135,20 +138,68 @@ def _index_texts(words: int, segments: Segments) -> Callable:
     return index
 
 
-def _verify_texts(words: int, percent: int) -> Callable:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_rows(words: int) -> Callable:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [
-                [s for *_, data, offsets in text_slices(batch.column(i)) for s in shingle_sets(data, offsets, words)]
-                for i in (2, 3)
-            ]
-            both = np.array([np.intersect1d(a, b, assume_unique=True).size for a, b in zip(*sides, strict=True)], np.int64)
-            either = np.array([a.size + b.size for a, b in zip(*sides, strict=True)], np.int64) - both
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
-                pa.array(100 * both >= percent * either)
-            )
-
-    return verify
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                grams = [g.view(np.int64) for g in shingle_sets(data, offsets, words)]
+                ends = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.ListArray.from_arrays(ends, np.concatenate(grams))], ["node", "grams"])
+
+    return read
+
+
+def similar_in_blocks(left: pa.ListArray, right: pa.ListArray, percent: int) -> np.ndarray:
+    """Which sets of two blocks are similar, as a matrix, from products of membership matrices."""
+    sides = [(b.flatten().to_numpy(), b.value_lengths().to_numpy().astype(np.int64)) for b in (left, right)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    places = []
+    for grams, sizes in sides:
+        at = np.searchsorted(common, grams)
+        held = at < common.size
+        held[held] = common[at[held]] == grams[held]
+        places.append((np.repeat(np.arange(sizes.size), sizes)[held], at[held], sizes))
+    both = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, common.size, 4096):
+        parts = []
+        for owner, at, sizes in places:
+            chosen = (at >= low) & (at < low + 4096)
+            parts.append(np.zeros((sizes.size, min(4096, common.size - low)), np.float32))
+            parts[-1][owner[chosen], at[chosen] - low] = 1
+        both += parts[0] @ parts[1].T
+    shared = np.rint(both).astype(np.int64)
+    return 100 * shared >= percent * (places[0][2][:, None] + places[1][2][None, :] - shared)
+
+
+def spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+    """Links (row, other, other is a row) that connect what the matrix connects, one per member."""
+    waiting = similar.any(axis=1)
+    while waiting.any():
+        root = int(waiting.argmax())
+        rows, columns = np.zeros_like(waiting), similar[root]
+        while True:
+            reached = similar[:, columns].any(axis=1)
+            if (reached == rows).all():
+                break
+            rows, columns = reached, columns | similar[reached].any(axis=0)
+        yield from ((root, int(r), True) for r in np.flatnonzero(rows))
+        yield from ((root, int(c), False) for c in np.flatnonzero(columns))
+        waiting &= ~rows
+
+
+def _link_blocks(percent: int) -> Callable:
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        own, low, high = (table.column(c).to_numpy() for c in ("own", "low", "high"))
+        left, right = (table.filter(pa.array(own == block)) for block in (low, high))
+        sides = [t.column("grams").combine_chunks() for t in (left, right)]
+        nodes = [t.column("node").to_numpy() for t in (left, right)]
+        if not all(map(len, sides)):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        links = [(nodes[0][a], nodes[0 if is_row else 1][b]) for a, b, is_row in spanning_links(similar_in_blocks(*sides, percent))]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return link
 
 
 def _shared_buckets(indexed: DataFrame) -> DataFrame:
@@ -166,43 +217,30 @@ def _shared_buckets(indexed: DataFrame) -> DataFrame:
     return store(members.join(buckets, "key").select("bucket", "node").distinct(), "segment-groups")
 
 
-def _link_buckets(groups: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """All links needed to connect similar sets, without listing all pairs of large groups.
+def _link_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets among those sharing a bucket.
 
-    While a bucket would list too many pairs, its sets are checked against one hub, a
-    different one each turn. Sets that are connected by then need no further check, so only
-    pairs between sets that are still apart remain, and those are checked one by one.
+    Small buckets list their pairs. Large buckets that overlap are merged into clusters, and a
+    cluster is compared block against block: its sets are copied once per block, no pair
+    becomes a row, and each pair of blocks returns at most one link per set.
     """
-    nodes = groups.select("node").distinct().count()
-    links = labels = None
-    for turn in range(HUB_TURNS + 1):
-        placed = groups
-        if labels is not None:
-            placed = groups.join(labels, "node", "left")
-        placed = placed.select("bucket", "node", F.coalesce("label", "node").alias("label") if labels is not None else F.col("node").alias("label"))
-        rank = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "label")
-        open_buckets = settle(
-            placed.groupBy("bucket", "label")
-            .agg(F.count("*").alias("n"), F.min(rank).alias("hub"))
-            .groupBy("bucket")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("hub").alias("hub"))
-            .where("n * n > within")
-        )
-        pairs = open_buckets.agg(F.sum(F.expr("(n * n - within) / 2"))).first()[0] or 0
-        last = pairs <= PAIRS_PER_NODE * nodes or turn == HUB_TURNS
-        if last:
-            still = placed.join(open_buckets.select("bucket"), "bucket", "left_semi")
-            other = still.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-            candidates = still.join(other, "bucket").where("node < b and label <> other").select(F.col("node").alias("a"), "b")
-        else:
-            candidates = placed.join(open_buckets.select("bucket", "hub"), "bucket").where("label <> hub.label")
-            candidates = candidates.select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        found = settle(check(candidates.distinct()))
-        links = found if links is None else links.union(found)
-        if last:
-            return links
-        labels = settle(connected_components(links))
-    return links
+    sized = settle(groups.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")))
+    listed = groups.join(sized.where(F.col("n") <= LISTED_SETS).select("bucket"), "bucket")
+    pairs = listed.select("bucket", F.col("node").alias("a")).join(listed.select("bucket", F.col("node").alias("b")), "bucket")
+    pairs = settle(pairs.where("a < b").select("a", "b").distinct())
+    left, right = (sets.select(F.col("node").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
+    shared, total = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
+    close = pairs.join(right, "b").join(left, "a").where(100 * shared >= percent * (total - shared)).select("a", "b")
+
+    large = groups.join(sized.where(F.col("n") > LISTED_SETS), "bucket")
+    clusters = connected_components(large.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    members = store(clusters.join(sets, "node"), "cluster-members")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_GRAMS))
+    sizes = settle(members.groupBy("label").agg(blocks.alias("blocks")))
+    placed = members.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "grams")
+    return settle(close.union(placed.groupBy("label", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -225,15 +263,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     groups = _shared_buckets(indexed)
     wanted = groups.select("node").distinct().join(firsts, "node").where("first_id is not null")
     wanted = settle(wanted.select("node", F.col("first_id").alias("doc_id")))
-    bodies = store(texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
-
-    def check(pairs: DataFrame) -> DataFrame:
-        left = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        right = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-        return both.mapInArrow(_verify_texts(words, percent), "a long, b long")
-
-    labels = connected_components(_link_buckets(groups, check))
+    chosen = texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    sets = store(chosen.mapInArrow(_set_rows(words), "node long, grams array<long>"), "candidate-sets")
+    labels = connected_components(_link_sets(groups, sets, percent))
     placed = firsts.join(labels, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
     placed = store(placed, "set-labels")
     lowest = placed.groupBy("label").agg(F.min("first_id").alias("component"))
