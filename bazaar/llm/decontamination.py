@@ -69,17 +69,23 @@ def infix_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, with seeds: (run hash, item, place) sorted by hash."""
+    """Benchmark items as word hashes, with seeds: (run hash, item, place) sorted by hash.
+
+    The edits cut an item into unedited runs; a seed is as long as the longest of them must be
+    at least, up to four words.
+    """
 
     ids: list
     words: list[np.ndarray]
+    edited_share: float = EDITED_SHARE
 
     def __post_init__(self) -> None:
         self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.bands: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
         by_size, by_band = defaultdict(list), defaultdict(list)
         for i, words in enumerate(self.words):
-            size = 3 if words.size >= 3 and words.size != 5 else min(2, words.size)
+            edits = int(self.edited_share * words.size)
+            size = min(4, -(-(words.size - edits) // (edits + 1)))
             by_size[size] += [(int(h), i, at) for at, h in enumerate(window_hashes(words, size))]
             by_band[self.band(words.size)].append(i)
         for size, seeds in by_size.items():
@@ -122,7 +128,7 @@ def candidate_windows(items: Items, words: np.ndarray, bounds: np.ndarray) -> di
     return {band: np.unique(starts) for band, starts in found.items()}
 
 
-def find_items(items: Items, words: np.ndarray, bounds: np.ndarray, edited_share: float) -> dict[tuple[int, int], tuple[int, int, int]]:
+def find_items(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
     """(text, item) to (edits, first word, word after the last) of the closest occurrence."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for band, starts in candidate_windows(items, words, bounds).items():
@@ -140,7 +146,7 @@ def find_items(items: Items, words: np.ndarray, bounds: np.ndarray, edited_share
                 low, high = int(bounds[text]), int(bounds[text + 1])
                 for i in {i for key in keys[w][hit[w]].tolist() for i in tables[key]}:
                     item = items.words[i]
-                    most = int(edited_share * item.size)
+                    most = int(items.edited_share * item.size)
                     if best.get((text, i), (most + 1,))[0] == 0:
                         continue
                     if np.array_equal(words[start : min(high, start + item.size)], item):
@@ -159,13 +165,13 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield first, end, found.hashes, found.bounds
 
 
-def _match_task(items: Items, edited_share: float, item_type: pa.DataType) -> Callable:
+def _match_task(items: Items, item_type: pa.DataType) -> Callable:
     names = ["doc_id", "item_id", "edits", "item_words", "first_word", "end_word"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, words, bounds in _word_hashes(batch.column(1)):
-                found = find_items(items, words, bounds, edited_share)
+                found = find_items(items, words, bounds)
                 if not found:
                     continue
                 doc_ids = batch.column(0).take(pa.array([first + text for text, _ in found]))
@@ -197,7 +203,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edited_share: fl
         known = [(i, w) for i, w in zip(rows.column("item_id").to_pylist(), words, strict=True) if w.size]
         if not known:
             continue
-        task = _match_task(Items([i for i, _ in known], [w for _, w in known]), edited_share, rows.schema.field("item_id").type)
+        task = _match_task(Items([i for i, _ in known], [w for _, w in known], edited_share), rows.schema.field("item_id").type)
         found = docs.select("doc_id", "text").mapInArrow(task, schema)
         result = found if result is None else result.union(found)
     return docs.sparkSession.createDataFrame([], schema) if result is None else result
