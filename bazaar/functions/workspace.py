@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result once, as a reliable checkpoint that several later jobs read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Full address and size of every path that matches a glob, on any file system Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted((str(s.getPath()), s.getLen()) for s in system.globStatus(path) or [])

@@ -2,30 +2,31 @@
 
 Orders are exported as snapshots: the same order may arrive again with a later status
 and more milestones, and a batch may hold an older and a newer snapshot of one order.
-The merge keeps one row per ``order_id``: a row of the new batch replaces the current
-row of that order, and among several rows of one order in the same batch the most
-advanced snapshot wins (more milestone times filled in, then the latest milestone, then
-the further status). The choice is an aggregate (``max_by``) rather than a window, so
+The merge keeps the most advanced row per ``order_id``: the furthest step that its status or
+its milestones show, then more milestone times, then the latest one. A stale row that arrives
+late therefore never undoes progress, and batches merged in any order give the same table.
+The choice is an aggregate (``max_by``) rather than a window, so
 an order with very many rows is reduced inside each task before the shuffle.
 
 Tables are versioned folders ``<table>/version=<n>``; a merge reads the latest version
 and writes the next one, so readers never see a half-written table and a failed merge
-leaves the previous version intact.
+leaves the previous version intact: a version counts once its write was committed.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.workspace import matching_files
 from bazaar.sources.schema import SCHEMAS
 
-MILESTONES = (
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-)
+# The step that an order has reached once a milestone time is known.
+MILESTONES = {
+    "order_approved_at": 2,
+    "order_delivered_carrier_date": 5,
+    "order_delivered_customer_date": 6,
+}
 
 # How far an order has progressed, by status; unknown or dirty statuses rank lowest.
 STATUS_PROGRESS = {
@@ -35,8 +36,8 @@ STATUS_PROGRESS = {
     "processing": 4,
     "shipped": 5,
     "delivered": 6,
-    "canceled": 6,
-    "unavailable": 6,
+    "canceled": 7,
+    "unavailable": 7,
 }
 
 
@@ -54,14 +55,13 @@ def merge_order_snapshots(current: DataFrame | None, updates: DataFrame) -> Data
     Columns are the eight declared order columns.
     """
     columns = SCHEMAS["shop_orders"].fieldNames()
-    frames = [updates.select(*columns).withColumn("_source", F.lit(1))]
+    rows = updates.select(*columns)
     if current is not None:
-        frames.append(current.select(*columns).withColumn("_source", F.lit(0)))
-    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+        rows = rows.unionByName(current.select(*columns))
     filled = sum((F.col(c).isNotNull().cast("int") for c in MILESTONES), F.lit(0))
     latest = F.greatest(*[F.col(c) for c in MILESTONES])
     ordering = F.struct(
-        F.col("_source"),
+        F.greatest(_progress(), *(F.when(F.col(c).isNotNull(), step) for c, step in MILESTONES.items())).alias("reached"),
         filled.alias("filled"),
         latest.alias("latest"),
         _progress().alias("progress"),
@@ -77,15 +77,12 @@ def merge_order_snapshots(current: DataFrame | None, updates: DataFrame) -> Data
 
 def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
     """The highest committed version number of a versioned table and its rows."""
-    try:
-        versions = spark.read.parquet(table).select("version").distinct()
-        newest = versions.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0, None
-    if newest is None:
+    committed = matching_files(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
+    if not committed:
         return 0, None
+    newest = max(int(path.split("version=")[-1].split("/")[0]) for path, _ in committed)
     path = f"{table.rstrip('/')}/version={newest}"
-    return int(newest), spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
+    return newest, spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
 
 
 def merge_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ already hold DataFrames (catalog tables, other formats) call the analyses in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import (
     approx,
@@ -332,10 +333,14 @@ def category_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_order_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the order rows of ``source`` into a new current-orders table, one row per
-    order with its most advanced snapshot."""
+    """Merge the orders of ``source`` and then each later export of ``order_updates`` into a
+    new current-orders table, one row per order with its most advanced snapshot."""
     table = new_run_folder(spark, "current_orders")
-    return snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
+    merged = snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
+    updates = spark.read.parquet(f"{source}/order_updates.parquet")
+    for export in updates.select("exported_at").distinct().orderBy("exported_at").collect():
+        merged = snapshots.merge_into(spark, table, updates.where(F.col("exported_at").eqNullSafe(F.lit(export[0]))))
+    return merged
 
 
 def order_fulfilment_funnel(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,6 @@ rows to the table.
 from __future__ import annotations
 
 import hashlib
-import os
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.functions.workspace import matching_files
 from bazaar.sources.schema import (
     PRIMARY_KEYS,
     SCHEMAS,
@@ -47,9 +47,14 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def default_batch_id(source: str) -> str:
-    """A stable id for a batch of raw files: a digest of their folder's absolute path."""
-    return hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+def default_batch_id(spark: SparkSession, source: str) -> str:
+    """A stable id for a batch of raw files: a digest of their full addresses and sizes.
+
+    It doesn't depend on the working folder, and new files make a new batch.
+    """
+    names = f"{{{','.join(TABLE_NAMES)}}}.parquet"
+    files = matching_files(spark, f"{source}/{names}") + matching_files(spark, f"{source}/{names}/*")
+    return hashlib.sha1(repr(files).encode()).hexdigest()[:16]
 
 
 def table_location(location: str, table: str) -> str:
@@ -122,7 +127,7 @@ def check_readable(spark: SparkSession, source: str, table: str) -> None:
     for field in SCHEMAS[table].fields:
         got = found.get(field.name)
         if got is None:
-            continue
+            raise ValueError(f"{table} has no column {field.name} in {source}")
         if got != field.dataType and not (
             isinstance(got, T.TimestampType) and isinstance(field.dataType, T.TimestampNTZType)
         ):
@@ -141,7 +146,7 @@ def load_marketplace_tables(
     trimming or removal of repeated rows. Returns ``table_name`` and ``rows_loaded``, which
     is 0 for a table already loaded from this batch.
     """
-    batch = batch_id or default_batch_id(source)
+    batch = batch_id or default_batch_id(spark, source)
     done = _done(spark, location, batch)
     report = []
     for table in TABLE_NAMES:
@@ -194,7 +199,7 @@ def validate_and_quarantine_load(
     Returns ``table_name``, ``accepted_rows`` and ``rejected_rows`` per table; they add up
     to the file's rows. Rerunning the batch writes nothing twice.
     """
-    batch = batch_id or default_batch_id(source)
+    batch = batch_id or default_batch_id(spark, source)
     ledger = _ledger(spark, location).filter(F.col("batch_id") == batch)
     seen = {r.table_name: (r.accepted_rows, r.rejected_rows) for r in ledger.collect()}
     report = []

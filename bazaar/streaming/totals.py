@@ -51,14 +51,15 @@ def stream_table(
 ) -> DataFrame:
     """Read files of one table arriving in ``folder`` as a stream, with its declared schema.
 
-    ``file_pattern`` is a glob on file names; by default ``<table>.parquet`` and
-    ``<table>-*.parquet``. New files that match are picked up by later micro-batches.
+    ``file_pattern`` is a glob on names in ``folder``; by default ``<table>.parquet`` and
+    ``<table>-*.parquet``, each a file or a folder of part files. New files that match are
+    picked up by later micro-batches.
     """
     pattern = file_pattern or f"{{{table}.parquet,{table}-*.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_keyed_totals(

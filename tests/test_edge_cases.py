@@ -172,7 +172,7 @@ def test_customer_loyalty_segments(spark):
     )
     got = sorted(tuple(r) for r in customers.customer_loyalty_segments(t).collect())
     assert got == [("A1", "New"), ("A2", "Returning"), ("A4", "Returning"), ("A5", "Loyal")]
-    again = customers.store_customer_types(t, name="customer_type_temp")
+    again = customers.store_customer_types(t, name="customer_order_types")
     assert again.count() == 4
 
 

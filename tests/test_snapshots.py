@@ -1,9 +1,12 @@
-"""Merging order snapshots keeps the most advanced row per order, newer batches first."""
+"""Merging order snapshots keeps the most advanced row per order, in any order of batches."""
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 from datetime import datetime
+from itertools import permutations
 
 from bazaar.operators.snapshots import merge_into, merge_order_snapshots
 from bazaar.sources.schema import SHOP_ORDERS
@@ -53,10 +56,34 @@ def test_new_batch_replaces_current_rows(spark):
     assert sorted(r.order_id for r in third.collect()) == ["a", "b", "c"]
 
 
+def test_any_order_of_batches_gives_the_same_table(spark):
+    batches = [
+        [("a", "c1", "delivered", T0, T1, T2, T2, EST), ("b", "c2", "shipped", T0, T1, T2, None, EST)],
+        [("a", "c1", "processing", T0, T1, None, None, EST), ("b", "c2", "canceled", T0, T1, T2, None, EST)],
+        [("a", "c1", "Delivered", T0, T1, T2, T2, EST), ("b", "c2", "approved", T0, T1, None, None, EST)],
+    ]
+    for order in permutations(batches):
+        merged = None
+        for rows in order:
+            merged = merge_order_snapshots(merged, orders(spark, rows))
+        got = {r.order_id: (r.order_status, r.order_delivered_customer_date) for r in merged.collect()}
+        assert got == {"a": ("delivered", T2), "b": ("canceled", None)}
+
+
+def test_uncommitted_version_is_ignored(spark):
+    table = tempfile.mkdtemp(prefix="orders-", dir="/tmp")
+    merge_into(spark, table, orders(spark, [("a", "c1", "shipped", T0, T1, T2, None, EST)]))
+    shutil.copytree(f"{table}/version=1", f"{table}/version=2", ignore=shutil.ignore_patterns("*_SUCCESS*", "part-*"))
+    second = merge_into(spark, table, orders(spark, [("b", "c2", "created", T0, None, None, None, EST)]))
+    assert sorted(r.order_id for r in second.collect()) == ["a", "b"]
+    assert os.path.exists(f"{table}/version=2/_SUCCESS")
+
+
 def test_full_table_gives_one_row_per_order(spark, sf001):
     from bazaar.plans import jobs
     from bazaar.sources.tables import load_tables
 
     merged = jobs.merge_order_snapshots(spark, sf001)
-    ids = load_tables(spark, sf001).shop_orders.select("order_id").distinct().count()
+    updates = spark.read.parquet(f"{sf001}/order_updates.parquet").select("order_id")
+    ids = load_tables(spark, sf001).shop_orders.select("order_id").union(updates).distinct().count()
     assert merged.count() == ids == merged.select("order_id").distinct().count()
