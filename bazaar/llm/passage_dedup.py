@@ -44,7 +44,7 @@ def find_units(data: np.ndarray, offsets: np.ndarray) -> Units:
     """Cut every text of a slice into units.
 
     A unit begins at a line's first word, after a word that ends a sentence, and at a
-    capitalised word after one that isn't. Among neighbouring one-word units only about one
+    capitalised word after one that isn't. After two one-word units in a row only about one
     in eight is kept apart, chosen by its hash, so text in capitals gives no unit per word.
     """
     words = find_words(data, offsets)
@@ -57,7 +57,7 @@ def find_units(data: np.ndarray, offsets: np.ndarray) -> Units:
     begins = np.ones(n, bool)
     begins[1:] = _SENTENCE_END[data[words.ends[:-1] - 1]] | (capital[1:] & ~capital[:-1])
     apart = words.hashes % np.uint64(8) == 0
-    begins[1:] &= ~begins[:-1] | apart[1:]
+    begins[2:] &= ~(begins[1:-1] & begins[:-2]) | apart[2:]
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     begins[1:] |= lines[words.starts[1:]] > lines[words.starts[:-1]]
     begins[words.bounds[:-1][words.bounds[:-1] < n]] = True
