@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.sources.schema import PRIMARY_KEYS, string_columns, string_limit
@@ -116,54 +116,64 @@ GROUP BY product_id HAVING product_id IS NULL OR count(*) >= 2
 """
 
 
-def _count_as(df: DataFrame, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(check).alias("check_name"), "n_rows"
-    )
+def _rows_per_key(key: str, **sources: DataFrame) -> DataFrame:
+    """How many rows each source has per value of ``key``, in one shuffle.
+
+    Rows are counted before the shuffle, so a key with many rows is one row per task.
+    """
+    marked = [
+        df.select(key, *[F.lit(int(name == source)).alias(source) for source in sources])
+        for name, df in sources.items()
+    ]
+    return _union(marked).groupBy(key).agg(*[F.sum(source).alias(source) for source in sources])
+
+
+def _totals(counts: DataFrame, **checks: Column) -> DataFrame:
+    """``check_name`` and ``n_rows``: the sum of each check's column."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in checks.items()]
+    return counts.agg(*sums).unpivot([], list(checks), "check_name", "n_rows")
 
 
 def audit_orphan_references(t: Tables) -> DataFrame:
     """Rows whose reference finds no parent, and parents without children (8 checks).
 
     Row checks count repeated rows each time; the three ``*_without_*`` checks count
-    distinct ids. Matching is exact. Each check is an anti-join followed by a count.
+    distinct non-null ids. Matching is exact. Parents and children are counted per id side
+    by side, so no table is joined. A null order or seller reference has no parent; a null
+    customer or product reference is not checked.
     """
-    orders = t.shop_orders.select("order_id")
-    checks = [
-        _count_as(
-            t.shop_orders.filter(F.col("customer_id").isNotNull()).join(
-                t.customers.select("customer_id"), "customer_id", "left_anti"
+
+    def ids_without(key: str, parent: str, child: str) -> Column:
+        return F.when(F.col(key).isNotNull() & (F.col(parent) > 0) & (F.col(child) == 0), 1)
+
+    def rows_without(key: str, child: str, parent: str) -> Column:
+        return F.when(F.col(key).isNull() | (F.col(parent) == 0), F.col(child))
+
+    by_order = _rows_per_key("order_id", orders=t.shop_orders, items=t.order_items, payments=t.payments)
+    by_customer = _rows_per_key("customer_id", customers=t.customers, orders=t.shop_orders)
+    by_product = _rows_per_key("product_id", products=t.products, items=t.order_items)
+    by_seller = _rows_per_key("seller_id", sellers=t.sellers, items=t.order_items)
+    return _union(
+        [
+            _totals(
+                by_customer.filter("customer_id IS NOT NULL"),
+                orders_unknown_customer=rows_without("customer_id", "orders", "customers"),
+                customers_without_orders=ids_without("customer_id", "customers", "orders"),
             ),
-            "orders_unknown_customer",
-        ),
-        _count_as(t.order_items.join(orders, "order_id", "left_anti"), "items_unknown_order"),
-        _count_as(
-            t.order_items.filter(F.col("product_id").isNotNull()).join(
-                t.products.select("product_id"), "product_id", "left_anti"
+            _totals(
+                by_order,
+                items_unknown_order=rows_without("order_id", "items", "orders"),
+                payments_unknown_order=rows_without("order_id", "payments", "orders"),
+                orders_without_items=ids_without("order_id", "orders", "items"),
+                orders_without_payments=ids_without("order_id", "orders", "payments"),
             ),
-            "items_unknown_product",
-        ),
-        _count_as(
-            t.order_items.join(t.sellers.select("seller_id"), "seller_id", "left_anti"),
-            "items_unknown_seller",
-        ),
-        _count_as(t.payments.join(orders, "order_id", "left_anti"), "payments_unknown_order"),
-        _count_as(
-            orders.distinct().join(t.order_items.select("order_id"), "order_id", "left_anti"),
-            "orders_without_items",
-        ),
-        _count_as(
-            orders.distinct().join(t.payments.select("order_id"), "order_id", "left_anti"),
-            "orders_without_payments",
-        ),
-        _count_as(
-            t.customers.select("customer_id")
-            .distinct()
-            .join(t.shop_orders.select("customer_id"), "customer_id", "left_anti"),
-            "customers_without_orders",
-        ),
-    ]
-    return _union(checks)
+            _totals(
+                by_product.filter("product_id IS NOT NULL"),
+                items_unknown_product=rows_without("product_id", "items", "products"),
+            ),
+            _totals(by_seller, items_unknown_seller=rows_without("seller_id", "items", "sellers")),
+        ]
+    )
 
 
 AUDIT_ORPHAN_REFERENCES_SQL = """
@@ -190,16 +200,14 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_i
 
 def repeated_rows(df: DataFrame, table: str) -> DataFrame:
     """``n_rows``, ``n_distinct`` (nulls equal to nulls) and ``n_extra_copies`` of a table."""
-    n_distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
-    return (
-        df.agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("n_distinct", n_distinct)
-        .select(
-            F.lit(table).alias("table_name"),
-            "n_rows",
-            "n_distinct",
-            (F.col("n_rows") - F.col("n_distinct")).alias("n_extra_copies"),
-        )
+    copies = df.groupBy(df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return copies.agg(
+        F.coalesce(F.sum("n_copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    ).select(
+        F.lit(table).alias("table_name"),
+        "n_rows",
+        "n_distinct",
+        (F.col("n_rows") - F.col("n_distinct")).alias("n_extra_copies"),
     )
 
 

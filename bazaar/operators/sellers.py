@@ -135,7 +135,8 @@ def local_seller_share(t: Tables) -> DataFrame:
     Distinct (account, prefix) and (seller, prefix) pairs are joined exactly; lines
     without both an account and a seller match drop out, and every remaining joined row
     counts. Lines are first counted per (order, seller) and live rows per (order, account),
-    so the wide joins carry counts instead of individual lines.
+    so the wide joins carry counts instead of individual lines. They are summed per seller
+    and buyer prefix before the sellers are joined, so a busy seller has a row per prefix.
     """
     lines = t.order_items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("k"))
     buyers = (
@@ -151,9 +152,13 @@ def local_seller_share(t: Tables) -> DataFrame:
     customers = t.customers.select("customer_id", "customer_zip_code_prefix").distinct()
     sellers = t.sellers.select("seller_id", "seller_zip_code_prefix").distinct()
     local = F.col("customer_zip_code_prefix") == F.col("seller_zip_code_prefix")
-    return (
+    per_prefix = (
         per_pair.join(customers, "customer_id")
-        .join(sellers, "seller_id")
+        .groupBy("seller_id", "customer_zip_code_prefix")
+        .agg(F.sum("lines").alias("lines"))
+    )
+    return (
+        per_prefix.join(sellers, "seller_id")
         .groupBy("seller_id")
         .agg(
             F.sum("lines").cast("bigint").alias("lines"),
