@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bazaar.plans import report
-from bazaar.sources.catalog import loaded_tables, read_quarantine
+from bazaar.sources.catalog import default_batch_id, loaded_tables, read_quarantine
 from bazaar.sources.schema import PRIMARY_KEYS, TABLE_NAMES, string_columns, string_limit
 
 
@@ -87,3 +87,13 @@ def test_report_writes_every_analysis(spark, folder):
         assert first[name] == analysis(direct).count(), name
     again = {r.analysis_name: r.rows_written for r in report.marketplace_report(spark, folder, location).collect()}
     assert again == first
+
+
+def test_new_files_make_a_new_batch(spark, sf0001):
+    parts = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    sellers = spark.read.parquet(f"{sf0001}/sellers.parquet")
+    sellers.write.parquet(f"{parts}/sellers.parquet")
+    first = default_batch_id(spark, parts)
+    assert default_batch_id(spark, parts) == first
+    sellers.write.mode("append").parquet(f"{parts}/sellers.parquet")
+    assert default_batch_id(spark, parts) != first
