@@ -131,8 +131,9 @@ def _index_texts(words: int, segments: Segments) -> Callable:
                         pa.array(sizes, pa.int64()),
                         pa.array(nodes, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                        batch.column(2)[first:end],
                     ],
-                    ["doc_id", "n_shingles", "node", "keys"],
+                    ["doc_id", "n_shingles", "node", "keys", "text_hash"],
                 )
 
     return index
@@ -248,43 +249,50 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Texts are lower-cased in
     A-Z; a text of fewer than ``words`` words has its whole word sequence as its one n-gram.
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (set size) and ``component_id``,
-    the smallest ``doc_id`` reachable over links. Null, empty and wordless texts have size 0
-    and link with nothing. Repeated rows and copies share a component. A null ``doc_id`` is
-    kept and never names a component of others. An empty table gives an empty result.
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (set size), ``component_id``,
+    the smallest ``doc_id`` reachable over links, ``text_hash``, which tells texts of a repeated
+    ``doc_id`` apart, and ``is_first``, which marks one text of each component. Null, empty and
+    wordless texts have size 0, link with nothing and are first. Repeated rows and copies share
+    a component. A null ``doc_id`` is kept and never names a component of others. An empty
+    table gives an empty result.
     """
     segments = Segments(percent, frequent_grams(docs, words))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     indexed = store(
-        texts.mapInArrow(_index_texts(words, segments), "doc_id long, n_shingles long, node long, keys array<long>"),
+        texts.mapInArrow(_index_texts(words, segments), "doc_id long, n_shingles long, node long, keys array<long>, text_hash long"),
         "indexed-texts",
     )
-    firsts = indexed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    firsts = indexed.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.min_by("text_hash", "doc_id").alias("first_text")
+    )
     groups = _shared_buckets(indexed)
     wanted = groups.select("node").distinct().join(firsts, "node").where("first_id is not null")
-    wanted = settle(wanted.select("node", F.col("first_id").alias("doc_id")))
-    chosen = texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    wanted = settle(wanted.select("node", F.col("first_id").alias("doc_id"), F.col("first_text").alias("text_hash")))
+    chosen = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
     sets = store(chosen.mapInArrow(_set_rows(words), "node long, grams array<long>"), "candidate-sets")
     labels = connected_components(_link_sets(groups, sets, percent))
-    placed = firsts.join(labels, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
+    placed = firsts.join(labels, "node", "left").select("node", "first_id", "first_text", F.coalesce("label", "node").alias("label"))
     placed = store(placed, "set-labels")
-    lowest = placed.groupBy("label").agg(F.min("first_id").alias("component"))
-    components = store(placed.join(lowest, "label").select("node", "component"), "set-components")
-    return indexed.select("doc_id", "n_shingles", "node").join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    lowest = placed.groupBy("label").agg(F.min("first_id").alias("component"), F.min_by("first_text", "first_id").alias("component_text"))
+    components = store(placed.join(lowest, "label").select("node", "component", "component_text"), "set-components")
+    is_first = F.col("component").isNull() | (F.col("component").eqNullSafe(F.col("doc_id")) & (F.col("component_text") == F.col("text_hash")))
+    return indexed.drop("keys").join(components, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_hash", is_first.alias("is_first")
     )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word n-grams."""
-    return similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+    return similar_documents(read_table(spark, folder, "documents"), words=4, percent=85).drop("text_hash", "is_first")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without words are in no group and stay.
+    Repeated rows count as one document, and different texts under one id, or under none, as
+    several. Documents without words are in no group and stay.
     """
-    groups = similar_documents(docs)
-    extra = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    extra = similar_documents(docs).where("not is_first").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    keyed = docs.withColumn("__text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
+    return keyed.join(extra, same, "left_anti").dropDuplicates(["doc_id", "__text_hash"]).drop("__text_hash")

@@ -57,6 +57,15 @@ def test_similarity_join_equals_brute_force(spark, docs, monkeypatch, listed):
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_one_text_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(passage(seed, 80)) for seed in range(60, 64))
+    rows = [(2, a), (5, a), (5, b), (5, b), (5, b + " end"), (7, b), (None, a), (None, c), (None, d), (8, None), (9, "")]
+    kept = ngram_join.keep_one_per_group(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, text_hash string"))
+    assert kept.columns == ["doc_id", "text", "text_hash"]
+    got = Counter((r.doc_id, (r.text or "").removesuffix(" end")) for r in kept.collect())
+    assert got == Counter([(2, a), (5, b), (None, c), (None, d), (8, ""), (9, "")])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 40), (None, 3), (50, 51)], "a long, b long")
     got = {r.node: r.label for r in connected_components(links).collect()}
