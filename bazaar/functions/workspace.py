@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_SETTING = "spark.bazaar.state.dir"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -38,6 +40,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps what its next run goes on from.
+
+    The session setting ``spark.bazaar.state.dir`` names a shared folder that outlives the
+    session; a job always uses the same folder below it. Without the setting every run starts
+    afresh in a new run folder.
+    """
+    root = spark.conf.get(STATE_SETTING, None)
+    return f"{root.rstrip('/')}/{job}" if root else new_run_folder(spark, job)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once, as a reliable checkpoint that several later jobs read."""
     checkpoint_root(df.sparkSession)

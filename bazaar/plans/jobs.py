@@ -8,6 +8,8 @@ already hold DataFrames (catalog tables, other formats) call the analyses in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,283 +25,81 @@ from bazaar.operators import (
     snapshots,
     trends,
 )
-from bazaar.functions.workspace import new_run_folder
-from bazaar.sources.tables import load_tables
-
-
-def avg_payment_by_type(spark: SparkSession, source: str) -> DataFrame:
-    """Mean payment value per defined payment type, in whole units."""
-    return payments.avg_payment_by_type(load_tables(spark, source))
-
-
-def order_share_by_payment_type(spark: SparkSession, source: str) -> DataFrame:
-    """Percentage of paid orders that used each defined payment type."""
-    return payments.order_share_by_payment_type(load_tables(spark, source))
-
-
-def products_in_price_band(spark: SparkSession, source: str) -> DataFrame:
-    """Highest in-band sale price of products in 'smart' categories."""
-    return products.products_in_price_band(load_tables(spark, source))
-
-
-def top_sales_months(spark: SparkSession, source: str) -> DataFrame:
-    """The three month names with the highest live gross sales, years pooled."""
-    return trends.top_sales_months(load_tables(spark, source))
-
-
-def category_price_spread(spark: SparkSession, source: str) -> DataFrame:
-    """Categories whose item prices spread by more than 500."""
-    return products.category_price_spread(load_tables(spark, source))
-
-
-def payment_stddev_by_type(spark: SparkSession, source: str) -> DataFrame:
-    """Sample standard deviation of payment values per defined payment type."""
-    return payments.payment_stddev_by_type(load_tables(spark, source))
-
-
-def incomplete_product_categories(spark: SparkSession, source: str) -> DataFrame:
-    """Products with a missing or one-character category name."""
-    return quality.incomplete_product_categories(load_tables(spark, source))
-
-
-def payment_mix_by_order_value(spark: SparkSession, source: str) -> DataFrame:
-    """Distinct orders per order-value segment and payment type."""
-    return payments.payment_mix_by_order_value(load_tables(spark, source))
-
-
-def category_price_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Lowest, highest and mean item price per category."""
-    return products.category_price_stats(load_tables(spark, source))
-
-
-def repeat_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts with more than one order, shown by person id."""
-    return customers.repeat_customers(load_tables(spark, source))
-
-
-def customer_loyalty_segments(spark: SparkSession, source: str) -> DataFrame:
-    """New, Returning or Loyal label of each ordering account, shown by person id."""
-    return customers.customer_loyalty_segments(load_tables(spark, source))
-
-
-def store_customer_types(spark: SparkSession, source: str) -> DataFrame:
-    """Account labels kept as a named session result."""
-    return customers.store_customer_types(load_tables(spark, source))
-
-
-def top_revenue_categories(spark: SparkSession, source: str) -> DataFrame:
-    """The five categories with the highest live gross revenue."""
-    return products.top_revenue_categories(load_tables(spark, source))
-
-
-def seasonal_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross sales per season, years pooled."""
-    return trends.seasonal_sales(load_tables(spark, source))
-
-
-def above_average_products(spark: SparkSession, source: str) -> DataFrame:
-    """Products selling more live units than the mean product."""
-    return products.above_average_products(load_tables(spark, source))
-
-
-def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue per month of 2018."""
-    return trends.monthly_revenue(load_tables(spark, source))
-
-
-def purchase_frequency_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts per purchase-frequency segment."""
-    return customers.purchase_frequency_segments(load_tables(spark, source))
-
-
-def top_customers_by_avg_value(spark: SparkSession, source: str) -> DataFrame:
-    """Top twenty accounts by mean live gross per order line."""
-    return customers.top_customers_by_avg_value(load_tables(spark, source))
-
-
-def cumulative_product_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Running monthly gross per product until its first month without sales."""
-    return trends.cumulative_product_sales(load_tables(spark, source))
-
-
-def monthly_growth_by_payment_type(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross per payment type and month of 2018, with month-over-month change."""
-    return trends.monthly_growth_by_payment_type(load_tables(spark, source))
-
-
-def monthly_revenue_all_years(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue and units per calendar month."""
-    return trends.monthly_revenue_all_years(load_tables(spark, source))
-
-
-def monthly_revenue_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Month-over-month change of live gross revenue."""
-    return trends.monthly_revenue_growth(load_tables(spark, source))
-
-
-def year_over_year_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Each month's live gross revenue against the same month a year earlier."""
-    return trends.year_over_year_monthly_revenue(load_tables(spark, source))
-
-
-def revenue_rollup_by_year_month(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue by year and month with subtotals and a grand total."""
-    return trends.revenue_rollup_by_year_month(load_tables(spark, source))
-
-
-def category_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue and units per category and month."""
-    return trends.category_monthly_revenue(load_tables(spark, source))
-
-
-def product_lifetime_running_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Running gross sales per product over every month it sold."""
-    return trends.product_lifetime_running_sales(load_tables(spark, source))
-
-
-def seller_revenue_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Every seller ranked by live gross revenue."""
-    return sellers.seller_revenue_ranking(load_tables(spark, source))
-
-
-def top_customers_by_order_value(spark: SparkSession, source: str) -> DataFrame:
-    """Top twenty accounts by mean live gross per order."""
-    return customers.top_customers_by_order_value(load_tables(spark, source))
-
-
-def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts, orders, live spend and purchase span per person."""
-    return customers.customer_lifetime_summary(load_tables(spark, source))
-
-
-def person_repeat_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Persons with more than one order across their accounts."""
-    return customers.person_repeat_customers(load_tables(spark, source))
-
-
-def order_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Line total against payment total for every order."""
-    return payments.order_payment_reconciliation(load_tables(spark, source))
-
-
-def payment_installments_by_type(spark: SparkSession, source: str) -> DataFrame:
-    """Payment rows, orders and value per payment type and instalment count."""
-    return payments.payment_installments_by_type(load_tables(spark, source))
-
-
-def delivery_delay_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Late deliveries and mean delivery days per purchase month."""
-    return trends.delivery_delay_by_month(load_tables(spark, source))
-
-
-def accounts_without_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Customer accounts that never ordered."""
-    return customers.accounts_without_orders(load_tables(spark, source))
-
-
-def zip_prefix_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue, orders and accounts per customer zip prefix."""
-    return customers.zip_prefix_revenue(load_tables(spark, source))
-
-
-def local_seller_share(spark: SparkSession, source: str) -> DataFrame:
-    """Live lines per seller and those sold within the buyer's zip prefix."""
-    return sellers.local_seller_share(load_tables(spark, source))
-
-
-def seller_delivery_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered and late orders and mean delivery days per seller."""
-    return sellers.seller_delivery_performance(load_tables(spark, source))
-
-
-def freight_ratio_by_category(spark: SparkSession, source: str) -> DataFrame:
-    """Freight as a share of price per category."""
-    return products.freight_ratio_by_category(load_tables(spark, source))
-
-
-def first_purchase_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly first-purchase cohorts and their later activity."""
-    return customers.first_purchase_cohorts(load_tables(spark, source))
-
-
-def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
-    """The three products with the highest live gross revenue in each category."""
-    return products.top_products_per_category(load_tables(spark, source))
-
-
-def order_status_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Order rows and distinct orders per purchase month and stored status."""
-    return trends.order_status_by_month(load_tables(spark, source))
-
-
-def daily_revenue_moving_average(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross revenue per day with its seven-day moving average."""
-    return trends.daily_revenue_moving_average(load_tables(spark, source))
-
-
-def seller_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Live gross per seller and month with month-over-month change."""
-    return sellers.seller_monthly_growth(load_tables(spark, source))
-
-
-def canonical_category_names(spark: SparkSession, source: str) -> DataFrame:
-    """Raw category spellings grouped under one canonical name."""
-    return products.canonical_category_names(load_tables(spark, source))
-
-
-def audit_type_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Length-limit violations per string column."""
-    return quality.audit_type_violations(load_tables(spark, source))
-
-
-def audit_key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Null or repeated primary-key values."""
-    return quality.audit_key_violations(load_tables(spark, source))
-
-
-def audit_orphan_references(spark: SparkSession, source: str) -> DataFrame:
-    """Rows without a parent and parents without children."""
-    return quality.audit_orphan_references(load_tables(spark, source))
-
-
-def audit_repeated_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Exact copies per table."""
-    return quality.audit_repeated_rows(load_tables(spark, source))
-
-
-def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct buying accounts per purchase month."""
-    return approx.approx_distinct_customers_by_month(load_tables(spark, source))
-
-
-def approx_distinct_buyers_by_category(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct buying accounts per category over live orders."""
-    return approx.approx_distinct_buyers_by_category(load_tables(spark, source))
-
-
-def approx_order_share_by_payment_type(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated share of paid orders per defined payment type."""
-    return approx.approx_order_share_by_payment_type(load_tables(spark, source))
-
-
-def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of live order value."""
-    return approx.approx_order_value_quantiles(load_tables(spark, source))
-
-
-def approx_category_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate median and 90th percentile of item price per category."""
-    return approx.approx_category_price_quantiles(load_tables(spark, source))
-
-
-def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
-    """Products holding at least 1% of live units."""
-    return approx.approx_top_products(load_tables(spark, source))
-
-
-def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
-    """Product pairs sharing at least ten orders, with support counts and lift."""
-    return baskets.products_bought_together(load_tables(spark, source))
+from bazaar.functions.workspace import job_folder, new_run_folder
+from bazaar.sources.tables import Tables, load_tables
+
+
+def _over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job of an analysis that needs nothing but the tables."""
+
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return analysis(load_tables(spark, source))
+
+    job.__name__ = job.__qualname__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+avg_payment_by_type = _over_tables(payments.avg_payment_by_type)
+order_share_by_payment_type = _over_tables(payments.order_share_by_payment_type)
+products_in_price_band = _over_tables(products.products_in_price_band)
+top_sales_months = _over_tables(trends.top_sales_months)
+category_price_spread = _over_tables(products.category_price_spread)
+payment_stddev_by_type = _over_tables(payments.payment_stddev_by_type)
+incomplete_product_categories = _over_tables(quality.incomplete_product_categories)
+payment_mix_by_order_value = _over_tables(payments.payment_mix_by_order_value)
+category_price_stats = _over_tables(products.category_price_stats)
+repeat_customers = _over_tables(customers.repeat_customers)
+customer_loyalty_segments = _over_tables(customers.customer_loyalty_segments)
+store_customer_types = _over_tables(customers.store_customer_types)
+top_revenue_categories = _over_tables(products.top_revenue_categories)
+seasonal_sales = _over_tables(trends.seasonal_sales)
+above_average_products = _over_tables(products.above_average_products)
+monthly_revenue = _over_tables(trends.monthly_revenue)
+purchase_frequency_segments = _over_tables(customers.purchase_frequency_segments)
+top_customers_by_avg_value = _over_tables(customers.top_customers_by_avg_value)
+cumulative_product_sales = _over_tables(trends.cumulative_product_sales)
+monthly_growth_by_payment_type = _over_tables(trends.monthly_growth_by_payment_type)
+monthly_revenue_all_years = _over_tables(trends.monthly_revenue_all_years)
+monthly_revenue_growth = _over_tables(trends.monthly_revenue_growth)
+year_over_year_monthly_revenue = _over_tables(trends.year_over_year_monthly_revenue)
+revenue_rollup_by_year_month = _over_tables(trends.revenue_rollup_by_year_month)
+category_monthly_revenue = _over_tables(trends.category_monthly_revenue)
+product_lifetime_running_sales = _over_tables(trends.product_lifetime_running_sales)
+seller_revenue_ranking = _over_tables(sellers.seller_revenue_ranking)
+top_customers_by_order_value = _over_tables(customers.top_customers_by_order_value)
+customer_lifetime_summary = _over_tables(customers.customer_lifetime_summary)
+person_repeat_customers = _over_tables(customers.person_repeat_customers)
+order_payment_reconciliation = _over_tables(payments.order_payment_reconciliation)
+payment_installments_by_type = _over_tables(payments.payment_installments_by_type)
+delivery_delay_by_month = _over_tables(trends.delivery_delay_by_month)
+accounts_without_orders = _over_tables(customers.accounts_without_orders)
+zip_prefix_revenue = _over_tables(customers.zip_prefix_revenue)
+local_seller_share = _over_tables(sellers.local_seller_share)
+seller_delivery_performance = _over_tables(sellers.seller_delivery_performance)
+freight_ratio_by_category = _over_tables(products.freight_ratio_by_category)
+first_purchase_cohorts = _over_tables(customers.first_purchase_cohorts)
+top_products_per_category = _over_tables(products.top_products_per_category)
+order_status_by_month = _over_tables(trends.order_status_by_month)
+daily_revenue_moving_average = _over_tables(trends.daily_revenue_moving_average)
+seller_monthly_growth = _over_tables(sellers.seller_monthly_growth)
+canonical_category_names = _over_tables(products.canonical_category_names)
+audit_type_violations = _over_tables(quality.audit_type_violations)
+audit_key_violations = _over_tables(quality.audit_key_violations)
+audit_orphan_references = _over_tables(quality.audit_orphan_references)
+audit_repeated_rows = _over_tables(quality.audit_repeated_rows)
+approx_distinct_customers_by_month = _over_tables(approx.approx_distinct_customers_by_month)
+approx_distinct_buyers_by_category = _over_tables(approx.approx_distinct_buyers_by_category)
+approx_order_share_by_payment_type = _over_tables(approx.approx_order_share_by_payment_type)
+approx_order_value_quantiles = _over_tables(approx.approx_order_value_quantiles)
+approx_category_price_quantiles = _over_tables(approx.approx_category_price_quantiles)
+approx_top_products = _over_tables(approx.approx_top_products)
+products_bought_together = _over_tables(baskets.products_bought_together)
+repeat_purchase_propensity = _over_tables(learning.repeat_purchase_propensity)
+customer_rfm_segments = _over_tables(learning.customer_rfm_segments)
+category_revenue_forecast = _over_tables(learning.category_revenue_forecast)
+order_fulfilment_funnel = _over_tables(trends.order_fulfilment_funnel)
+category_revenue_share = _over_tables(products.category_revenue_share)
 
 
 def delivery_days_regression(spark: SparkSession, source: str) -> DataFrame:
@@ -317,37 +117,12 @@ def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
     return learning.late_delivery_classifier(load_tables(spark, source), model_path)
 
 
-def repeat_purchase_propensity(spark: SparkSession, source: str) -> DataFrame:
-    """Per person, probability of another order within 90 days of the latest one."""
-    return learning.repeat_purchase_propensity(load_tables(spark, source))
-
-
-def customer_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
-    """k-means segments of persons by recency, frequency and monetary value."""
-    return learning.customer_rfm_segments(load_tables(spark, source))
-
-
-def category_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Next month's live gross revenue per category from its recent trend."""
-    return learning.category_revenue_forecast(load_tables(spark, source))
-
-
 def merge_order_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the orders of ``source`` and then each later export of ``order_updates`` into a
-    new current-orders table, one row per order with its most advanced snapshot."""
-    table = new_run_folder(spark, "current_orders")
+    """Merge the orders of ``source`` and then each later export of ``order_updates`` into the
+    current-orders table, one row per order with its most advanced snapshot."""
+    table = job_folder(spark, "current_orders")
     merged = snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
     updates = spark.read.parquet(f"{source}/order_updates.parquet")
     for export in updates.select("exported_at").distinct().orderBy("exported_at").collect():
         merged = snapshots.merge_into(spark, table, updates.where(F.col("exported_at").eqNullSafe(F.lit(export[0]))))
     return merged
-
-
-def order_fulfilment_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Orders reaching approval, carrier and delivery per month, with step durations."""
-    return trends.order_fulfilment_funnel(load_tables(spark, source))
-
-
-def category_revenue_share(spark: SparkSession, source: str) -> DataFrame:
-    """Each category's share of live gross revenue."""
-    return products.category_revenue_share(load_tables(spark, source))

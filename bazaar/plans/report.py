@@ -1,9 +1,9 @@
 """End-to-end jobs over catalog tables: create, load a batch, analyse, write results.
 
 Every job here takes the folder of raw table files and a ``location`` for the tables it
-keeps. Without a location, a new run folder inside the session's shared checkpoint folder
-is used, so each call starts from empty tables; pass the same location (and batch id) to
-resume or rerun a job.
+keeps. Without a location, the job's folder below ``spark.bazaar.state.dir`` is used, so a
+later call goes on with the same tables. Without that setting each call starts from empty
+tables in a new run folder of the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.functions.workspace import new_run_folder
+from bazaar.functions.workspace import job_folder
 from bazaar.operators import customers, payments, products, quality, trends
 from bazaar.sources.catalog import (
     create_marketplace_tables,
@@ -53,7 +53,7 @@ def _database_for(location: str) -> str:
 
 def create_tables_job(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Create the namespace and six empty tables (``source`` is not read)."""
-    location = location or new_run_folder(spark, "create_marketplace_tables")
+    location = location or job_folder(spark, "create_marketplace_tables")
     return create_marketplace_tables(spark, _database_for(location), f"{location}/tables")
 
 
@@ -61,7 +61,7 @@ def load_job(
     spark: SparkSession, source: str, location: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Create the tables if absent and load one batch of raw files into them, once."""
-    location = location or new_run_folder(spark, "load_marketplace_tables")
+    location = location or job_folder(spark, "load_marketplace_tables")
     database = _database_for(location)
     create_marketplace_tables(spark, database, f"{location}/tables")
     return load_marketplace_tables(spark, source, f"{location}/tables", batch_id, database)
@@ -71,7 +71,7 @@ def quarantine_job(
     spark: SparkSession, source: str, location: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Load one batch, setting rows that break key or length rules aside in a quarantine."""
-    location = location or new_run_folder(spark, "validate_and_quarantine_load")
+    location = location or job_folder(spark, "validate_and_quarantine_load")
     return validate_and_quarantine_load(spark, source, f"{location}/tables", batch_id)
 
 
@@ -84,7 +84,7 @@ def marketplace_report(
     Returns ``analysis_name`` and ``rows_written`` (counted from the written output).
     Rerunning the same batch loads nothing twice and replaces every output.
     """
-    location = location or new_run_folder(spark, "marketplace_report")
+    location = location or job_folder(spark, "marketplace_report")
     load_job(spark, source, location, batch_id)
     tables = loaded_tables(spark, f"{location}/tables")
     written = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions.workspace import matching_files
+from bazaar.functions.workspace import matching_files, materialize
 from bazaar.sources.schema import (
     PRIMARY_KEYS,
     SCHEMAS,
@@ -172,9 +172,8 @@ def rejection_reasons(df: DataFrame, table: str) -> DataFrame:
 
     Rules: a string longer than its limit (``max_length:<column>``); in keyed tables a
     null key (``null_key``) or a key carried by two or more rows of the batch
-    (``repeated_key``). The key counts come from a partially aggregated ``groupBy`` joined
-    back on the key, so a key that holds a large share of the rows is never gathered into
-    one task.
+    (``repeated_key``). Keys are counted once; only the repeated ones are kept and joined
+    back, which are few in a sound batch.
     """
     checks = [
         F.when(F.length(c) > string_limit(table, c), F.lit(f"max_length:{c}"))
@@ -183,7 +182,7 @@ def rejection_reasons(df: DataFrame, table: str) -> DataFrame:
     key = PRIMARY_KEYS.get(table)
     if key:
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-        df = df.join(counts, key, "left")
+        df = df.join(materialize(counts.filter("_key_rows >= 2")), key, "left")
         checks.append(F.when(F.col(key).isNull(), F.lit("null_key")))
         checks.append(F.when(F.col("_key_rows") >= 2, F.lit("repeated_key")))
     reasons = F.concat_ws(";", *checks)

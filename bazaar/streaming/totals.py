@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.common import gross
-from bazaar.functions.workspace import checkpoint_root, new_run_folder
+from bazaar.functions.workspace import checkpoint_root, job_folder
 from bazaar.operators.lines import live_order_months
 from bazaar.operators.products import live_order_counts
 from bazaar.sources.schema import SCHEMAS
@@ -187,12 +187,12 @@ def streaming_monthly_revenue(
 ) -> DataFrame:
     """Stream ``order_items`` from ``source`` and keep live gross revenue per month.
 
-    State and the totals table live in ``folder`` (a new run folder in the session's
-    checkpoint folder by default); rerunning with the same ``folder`` resumes. The
+    State and the totals table live in ``folder`` (by default the job's
+    folder below ``spark.bazaar.state.dir``, or a new run folder without that setting); rerunning with the same ``folder`` resumes. The
     streamed files arrive in ``arrivals`` (default ``source``); the order table is read
     from ``source``. The other streaming jobs take the same arguments.
     """
-    paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_monthly_revenue"))
+    paths = StreamPaths.under(folder or job_folder(spark, "streaming_monthly_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     run_keyed_totals(
         monthly_revenue_totals(items, order_side(live_order_months(_static(spark, source)))),
@@ -206,7 +206,7 @@ def streaming_seller_revenue(
     spark: SparkSession, source: str, folder: str | None = None, arrivals: str | None = None
 ) -> DataFrame:
     """Stream ``order_items`` and keep live gross revenue and lines per seller."""
-    paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_seller_revenue"))
+    paths = StreamPaths.under(folder or job_folder(spark, "streaming_seller_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     run_keyed_totals(
         seller_revenue_totals(items, order_side(live_order_counts(_static(spark, source).shop_orders))),
@@ -220,7 +220,7 @@ def streaming_category_revenue(
     spark: SparkSession, source: str, folder: str | None = None, arrivals: str | None = None
 ) -> DataFrame:
     """Stream ``order_items`` and keep live gross revenue and lines per category."""
-    paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_category_revenue"))
+    paths = StreamPaths.under(folder or job_folder(spark, "streaming_category_revenue"))
     items = stream_table(spark, arrivals or source, "order_items")
     static = _static(spark, source)
     run_keyed_totals(
@@ -241,7 +241,7 @@ def streaming_order_status_counts(
     spark: SparkSession, source: str, folder: str | None = None, arrivals: str | None = None
 ) -> DataFrame:
     """Stream ``shop_orders`` and count rows per purchase day and stored status."""
-    paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_order_status_counts"))
+    paths = StreamPaths.under(folder or job_folder(spark, "streaming_order_status_counts"))
     orders = stream_table(spark, arrivals or source, "shop_orders")
     run_keyed_totals(order_status_totals(orders), paths, "order_status_counts")
     return current_totals(spark, paths.output, ["purchase_day", "order_status"], ["order_rows"])
@@ -256,7 +256,7 @@ def streaming_payment_type_totals(
     over deduplicated (type, order) pairs. The two totals are joined on the type, null
     types matching each other.
     """
-    folder = folder or new_run_folder(spark, "streaming_payment_type_totals")
+    folder = folder or job_folder(spark, "streaming_payment_type_totals")
     rows_paths = StreamPaths.under(f"{folder}/rows")
     orders_paths = StreamPaths.under(f"{folder}/orders")
     run_keyed_totals(
@@ -292,7 +292,7 @@ def streaming_order_dedup(
     deduplication state. The Parquet file sink commits each micro-batch exactly once, so a
     restart neither writes an id again nor loses one.
     """
-    paths = StreamPaths.under(folder or new_run_folder(spark, "streaming_order_dedup"))
+    paths = StreamPaths.under(folder or job_folder(spark, "streaming_order_dedup"))
     orders = stream_table(spark, arrivals or source, "shop_orders")
     query = (
         orders.filter(F.col("order_id").isNotNull())

@@ -7,9 +7,11 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from bazaar.functions.workspace import STATE_SETTING
 from bazaar.plans import report
-from bazaar.sources.catalog import default_batch_id, loaded_tables, read_quarantine
+from bazaar.sources.catalog import check_readable, default_batch_id, loaded_tables, read_quarantine
 from bazaar.sources.schema import PRIMARY_KEYS, TABLE_NAMES, string_columns, string_limit
+from bazaar.streaming.totals import streaming_order_status_counts
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -97,3 +99,26 @@ def test_new_files_make_a_new_batch(spark, sf0001):
     assert default_batch_id(spark, parts) == first
     sellers.write.mode("append").parquet(f"{parts}/sellers.parquet")
     assert default_batch_id(spark, parts) != first
+
+
+def test_a_missing_or_mistyped_column_fails(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="columns-", dir="/tmp")
+    payments = spark.read.parquet(f"{sf0001}/payments.parquet")
+    payments.drop("payment_value").write.parquet(f"{folder}/payments.parquet")
+    with pytest.raises(ValueError, match="no column payment_value"):
+        check_readable(spark, folder, "payments")
+    sellers = spark.read.parquet(f"{sf0001}/sellers.parquet")
+    sellers.withColumn("seller_zip_code_prefix", sellers.seller_zip_code_prefix.cast("string")).write.parquet(f"{folder}/sellers.parquet")
+    with pytest.raises(ValueError, match="declared int"):
+        check_readable(spark, folder, "sellers")
+
+
+def test_jobs_go_on_in_the_state_folder(spark, sf0001):
+    spark.conf.set(STATE_SETTING, tempfile.mkdtemp(prefix="state-", dir="/tmp"))
+    try:
+        assert all(r.rows_loaded for r in report.load_job(spark, sf0001).collect())
+        assert not any(r.rows_loaded for r in report.load_job(spark, sf0001).collect())
+        first, again = (sorted(streaming_order_status_counts(spark, sf0001).collect(), key=str) for _ in range(2))
+        assert first == again
+    finally:
+        spark.conf.unset(STATE_SETTING)
