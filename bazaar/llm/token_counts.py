@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,22 +55,16 @@ class PieceCounter:
 
     def count(self, word: str) -> tuple[int, float]:
         """(pieces, score) of the best segmentation of ``word``."""
-        size = len(word)
-        matches: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
-        for last, match in self.automaton.iter(word):
-            matches[last + 1].append(match)
-        best, pieces, open_unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
-        for end in range(1, size + 1):
-            top, start, single = -math.inf, -1, False
-            for length, score in matches[end]:
-                single |= length == 1
-                if (score := score + best[end - length]) > top:
-                    top, start = score, end - length
-            if not single and (score := self.unknown + best[end - 1]) > top:
-                best[end], open_unknown[end] = score, True
-                pieces[end] = pieces[end - 1] + (not open_unknown[end - 1])
-            else:
-                best[end], pieces[end] = top, pieces[start] + 1
+        size, at, unknown = len(word), 0, self.unknown
+        best, pieces, in_unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        for last, (length, score) in chain(self.automaton.iter(word), [(size - 1, (0, -math.inf))]):
+            end = last + 1
+            while at < end:  # a new position begins as an unknown character
+                best[at + 1], pieces[at + 1], in_unknown[at + 1] = best[at] + unknown, pieces[at] + (not in_unknown[at]), True
+                at += 1
+            score += best[end - length]
+            if score > best[end] or (score == best[end] and in_unknown[end]):
+                best[end], pieces[end], in_unknown[end] = score, pieces[end - length] + 1, False
         return pieces[size], best[size]
 
 
