@@ -1,10 +1,13 @@
-"""Removing passages that repeat across documents, by hashing units of lines.
+"""Removing passages that repeat across documents, to the last word.
 
-Lines are cut further at sentence ends and before capitalised words, so a passage is found
-wherever it was pasted. Every unit is normalised to its lower-cased words and hashed; the
-digests are grouped over the whole corpus. A unit repeats if a document with a smaller id, or
-an earlier place of its own document, has it too. Runs of repeated units with enough words
-are removed and everything else stays as it was.
+A passage repeats if an earlier text has the same run of at least ``LEAST_WORDS`` words. So
+every window of that many words is looked up: a word of a text goes if it lies in a window
+that a document with a smaller id has too, or an earlier place of its own text.
+
+Most windows are unique, and only few are compared over the corpus. The anchor of a window is
+the smallest hash of its runs of half as many words. Equal windows have equal anchors, and
+neighbouring windows mostly share one. Anchors are grouped first, and only windows whose
+anchor is found in several documents follow.
 """
 
 from __future__ import annotations
@@ -20,92 +23,134 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.tables import read_table, store
-from bazaar.llm.words import LOWER, find_words, hash_ranges, sequence_hashes, text_slices
+from bazaar.llm.words import LOWER, find_words, sequence_hashes, text_slices
 
 LEAST_WORDS = 25
-"""Words of a run of repeated units that make it a repeated passage."""
+"""Words that a repeated passage has at least."""
 
-_SENTENCE_END = np.zeros(256, bool)
-_SENTENCE_END[list(b".!?")] = True
+FILTER_BITS = 29
+"""Largest size of the filter of repeated anchors, as a power of two. A full filter lets more
+windows through to the comparison and never changes the result."""
 
 
 @dataclass
-class Units:
-    """Units of a slice: first word, digest, and where each text's units begin."""
+class Windows:
+    """Windows of a slice: first word, hash and anchor, and where each text's windows begin."""
 
     first: np.ndarray
-    digests: np.ndarray
+    hashes: np.ndarray
+    anchors: np.ndarray
     bounds: np.ndarray
-    starts: np.ndarray  # byte where each unit begins
-    sizes: np.ndarray  # words
+    starts: np.ndarray  # byte where each word of the slice begins
+    word_bounds: np.ndarray  # text i has words word_bounds[i] to word_bounds[i + 1]
+
+
+def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` consecutive values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def find_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> Windows:
+    """Every run of ``size`` words within a text, A-Z lower-cased."""
+    words = find_words(LOWER[data], offsets)
+    n = words.starts.size - size + 1
+    if n <= 0:
+        none = np.zeros(0, np.int64)
+        return Windows(none, none.view(np.uint64), none.view(np.uint64), np.zeros(offsets.size, np.int64), words.starts, words.bounds)
+    run = (size + 1) // 2
+    at = np.arange(words.starts.size - run + 1)
+    anchors = sliding_minimum(sequence_hashes(words.hashes, at, at + run), size - run + 1)
+    text_end = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    first = np.flatnonzero(at[:n] + size <= text_end[:n])
+    return Windows(
+        first, sequence_hashes(words.hashes, first, first + size), anchors[first], np.searchsorted(first, words.bounds), words.starts, words.bounds
+    )
+
 
+def _distinct_rows(digests: np.ndarray, text: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
+    """(digest, doc_id), each digest once per text."""
+    order = np.lexsort((digests, text))
+    text, digests = text[order], digests[order]
+    new = np.ones(text.size, bool)
+    new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
+    return pa.RecordBatch.from_arrays([pa.array(digests[new].view(np.int64)), doc_ids.take(pa.array(text[new]))], ["digest", "doc_id"])
 
-def find_units(data: np.ndarray, offsets: np.ndarray) -> Units:
-    """Cut every text of a slice into units.
 
-    A unit begins at a line's first word, after a word that ends a sentence, and at a
-    capitalised word after one that isn't. After two one-word units in a row only about one
-    in eight is kept apart, chosen by its hash, so text in capitals gives no unit per word.
+def _list_anchors(least_words: int) -> Callable:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                windows = find_windows(data, offsets, least_words)
+                text = np.repeat(np.arange(end - first), np.diff(windows.bounds))
+                new = np.ones(text.size, bool)
+                new[1:] = (windows.anchors[1:] != windows.anchors[:-1]) | (text[1:] != text[:-1])
+                yield _distinct_rows(windows.anchors[new], text[new], batch.column(0)[first:end])
+
+    return anchors
+
+
+def _list_windows(least_words: int, repeated: np.ndarray) -> Callable:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                found = find_windows(data, offsets, least_words)
+                text = np.repeat(np.arange(end - first), np.diff(found.bounds))
+                bit = found.anchors & np.uint64(64 * repeated.size - 1)
+                held = (repeated[(bit >> np.uint64(6)).view(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                yield _distinct_rows(found.hashes[held], text[held], batch.column(0)[first:end])
+
+    return windows
+
+
+def _anchor_filter(anchors: DataFrame) -> np.ndarray:
+    """Bits that are set for every anchor found in several documents, by its lowest bits."""
+    repeated = anchors.groupBy("digest").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    repeated = store(repeated.select("digest"), "repeated-anchors")
+    size = min(FILTER_BITS, max(10, (8 * repeated.count()).bit_length()))
+    bit = F.col("digest").bitwiseAND(F.lit((1 << size) - 1))
+    placed = repeated.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(digest & 63 as int))").alias("bits"))
+    table = placed.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(1 << (size - 6), np.uint64)
+    filled[table.column("at").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+    return filled
+
+
+def _passages(hashes: np.ndarray, known: np.ndarray | None, size: int) -> list[tuple[int, int]]:
+    """Runs (first word, word after the last) covered by windows that are known or stood before.
+
+    ``hashes`` has the windows of one text in order. A window stood before if an equal one ends
+    where it begins or earlier.
     """
-    words = find_words(data, offsets)
-    n = words.starts.size
-    if not n:
-        empty = np.zeros(0, np.int64)
-        return Units(empty, empty.view(np.uint64), np.zeros(offsets.size, np.int64), empty, empty)
-    head, second = data[words.starts], data[np.minimum(words.starts + 1, data.size - 1)]
-    capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    begins = np.ones(n, bool)
-    begins[1:] = _SENTENCE_END[data[words.ends[:-1] - 1]] | (capital[1:] & ~capital[:-1])
-    apart = words.hashes % np.uint64(8) == 0
-    begins[2:] &= ~(begins[1:-1] & begins[:-2]) | apart[2:]
-    lines = np.concatenate([[0], np.cumsum(data == 10)])
-    begins[1:] |= lines[words.starts[1:]] > lines[words.starts[:-1]]
-    begins[words.bounds[:-1][words.bounds[:-1] < n]] = True
-    first = np.flatnonzero(begins)
-    lowered = hash_ranges(LOWER[data], words.starts, words.ends)
-    last = np.append(first[1:], n)
-    return Units(first, sequence_hashes(lowered, first, last), np.searchsorted(first, words.bounds), words.starts[first], last - first)
-
-
-def _list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end, data, offsets in text_slices(batch.column(1)):
-            units = find_units(data, offsets)
-            text = np.repeat(np.arange(end - first), np.diff(units.bounds))
-            order = np.lexsort((units.digests, text))
-            text, digests = text[order], units.digests[order]
-            new = np.ones(text.size, bool)
-            new[1:] = (text[1:] != text[:-1]) | (digests[1:] != digests[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests[new].view(np.int64)), batch.column(0)[first:end].take(pa.array(text[new]))], ["digest", "doc_id"]
-            )
-
-
-def _passages(repeated: np.ndarray, sizes: np.ndarray, least_words: int) -> Iterator[tuple[int, int]]:
-    """Runs (first unit, unit after the last) of repeated units with enough words."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-    for a, b in edges.reshape(-1, 2).tolist():
-        if sizes[a:b].sum() >= least_words:
-            yield a, b
+    _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+    repeated = first[inverse] + size <= np.arange(hashes.size)
+    if known is not None:
+        repeated |= np.isin(hashes.view(np.int64), known)
+    at = np.flatnonzero(repeated)
+    if not at.size:
+        return []
+    cuts = np.flatnonzero(np.diff(at) > size) + 1
+    return list(zip(at[np.append(0, cuts)].tolist(), (at[np.append(cuts, at.size) - 1] + size).tolist(), strict=True))
 
 
 def _remove_task(text_at: int, digests_at: int, least_words: int, schema: pa.Schema) -> Callable:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(text_at)):
-                units, raw = find_units(data, offsets), data.tobytes()
+                windows, raw = find_windows(data, offsets, least_words), data.tobytes()
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 texts, removed = [], []
                 for i, known in enumerate(batch.column(digests_at)[first:end]):
-                    a, b = units.bounds[i], units.bounds[i + 1]
                     begin, stop = int(offsets[i]), int(offsets[i + 1])
-                    digests, repeated = units.digests[a:b], np.ones(b - a, bool)
-                    repeated[np.unique(digests, return_index=True)[1]] = False
-                    if known.is_valid:
-                        repeated |= np.isin(digests.view(np.int64), known.values.to_numpy(zero_copy_only=False))
-                    starts = np.append(units.starts[a:b], stop)
+                    hashes = windows.hashes[windows.bounds[i] : windows.bounds[i + 1]]
+                    digests = known.values.to_numpy(zero_copy_only=False) if known.is_valid else None
+                    starts = np.append(windows.starts[windows.word_bounds[i] : windows.word_bounds[i + 1]], stop)
                     kept, at, spans = [], begin, []
-                    for u, v in _passages(repeated, units.sizes[a:b], least_words):
+                    for u, v in _passages(hashes, digests, least_words):
                         kept.append(raw[at : starts[u]])
                         at = int(starts[v])
                         spans.append({"start": int(points[starts[u]] - points[begin]), "end": int(points[at] - points[begin])})
@@ -121,7 +166,7 @@ def _remove_task(text_at: int, digests_at: int, least_words: int, schema: pa.Sch
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Remove passages that an earlier document, or the same one before, already has.
+    """Remove passages of ``least_words`` words that an earlier document, or the same one before, has.
 
     Documents rank by ``doc_id``. Returns all rows and columns of ``docs`` with ``text``
     without the passages, and ``removed``: their (start, end) in code points of the original
@@ -129,13 +174,13 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     Null texts stay null; rows with a null ``doc_id`` only lose what they repeat themselves;
     rows that share a ``doc_id`` don't count as copies of each other.
     """
-    units = store(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_list_units, "digest long, doc_id long"), "units")
-    firsts = store(
-        units.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id").select("digest", "first_id"),
-        "repeated-units",
-    )
-    later = units.join(firsts, "digest").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list("digest").alias("__digests"))
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    listed = "digest long, doc_id long"
+    repeated = _anchor_filter(texts.mapInArrow(_list_anchors(least_words), listed))
+    holders = texts.mapInArrow(_list_windows(least_words, repeated), listed).groupBy("digest")
+    holders = holders.agg(F.min("doc_id").alias("first_id"), F.collect_list("doc_id").alias("ids")).where("size(ids) > 1")
+    later = holders.select("digest", F.explode(F.expr("filter(ids, id -> id > first_id)")).alias("doc_id"))
+    later = later.groupBy("doc_id").agg(F.collect_list("digest").alias("__digests"))
     others = [f for f in docs.schema.fields if f.name not in ("text", "removed")]
     joined = docs.select(*(f"`{f.name}`" for f in others), "text").join(later.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))

@@ -164,6 +164,13 @@ def test_pasted_passages_are_removed_once(spark):
     assert by_id[2].text == text[: span.start] + text[span.end :]
 
 
+def test_known_sentences_from_different_documents_stay(spark):
+    sentences = [" ".join(passage(400 + i, 3)) for i in range(9)]
+    rows = [(i, f"{sentence} {' '.join(passage(420 + i, 30))}") for i, sentence in enumerate(sentences)] + [(20, " ".join(sentences))]
+    got = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows)
+
+
 def test_license_templates(spark):
     rows = [
         (1, "Released under the MIT License."), (2, "under the MIT-like license"), (3, "Copyright (c) 2020 Ann Bo. All rights reserved. CC BY"),
