@@ -171,6 +171,14 @@ def test_known_sentences_from_different_documents_stay(spark):
     assert {r.doc_id: r.text for r in got} == dict(rows)
 
 
+def test_passages_cut_inside_sentences_are_removed_to_the_last_word(spark):
+    shared = " ".join(passage(500, 60)).lower().replace(".", "").split()
+    shared[29] += "."
+    rows = [(1, " ".join(["one", *shared, "two"])), (2, " ".join(["three", *shared[4:56], "four"])), (3, " ".join(["five", *shared[:24], "six"]))]
+    got = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "three four", 3: rows[2][1]}
+
+
 def test_license_templates(spark):
     rows = [
         (1, "Released under the MIT License."), (2, "under the MIT-like license"), (3, "Copyright (c) 2020 Ann Bo. All rights reserved. CC BY"),
