@@ -12,6 +12,7 @@ such as notices is left out of it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from hashlib import blake2b
 from html import unescape
@@ -29,13 +30,18 @@ BLOCKS = set(
 )
 CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu", "object"}
+ASIDE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu", "object"}
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice notices popup promo"
     " related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
-"""Words in a class, id or role that mark an element as no part of the article."""
+"""Names that mark an element as no part of the article, as a whole class, id or role."""
+PLAIN_NAMES = set(
+    "area bar block bottom box button buttons container desktop form global icons inner item items left link links list main"
+    " mobile outer page post posts primary right secondary section site slot sticky text top unit widget wrap wrapper".split()
+)
+"""Words that may stand beside them in a compound such as ``site-footer``."""
 
 LEAST_PAGES = 3
 
@@ -54,59 +60,91 @@ class Block(NamedTuple):
     inside: tuple[str, ...]
 
 
+def names_aside(names: str, marks: Container[str]) -> bool:
+    """Whether one of the names is a mark, or a compound of marks and plain words."""
+    for name in names.split():
+        words = re.findall(r"[a-z]+", name)
+        if any(w in marks for w in words) and all(w in marks or w in ASIDE_NAMES or w in PLAIN_NAMES for w in words):
+            return True
+    return False
+
+
+def _spared(found: list[tuple[list[tuple[str, tuple[int, ...]]], tuple[str, ...]]]) -> set[int]:
+    """Elements named like asides that hold the page's only articles, or most of its text."""
+    sizes, articles, total = Counter(), set(), 0
+    for parts, inside in found:
+        is_article = any("/article" in p or "/main" in p for p in inside)
+        for text, within in parts:
+            size = len(text.strip())
+            total += size
+            if size and is_article:
+                if not within:
+                    return set()
+                articles.update(within)
+            for element in within:
+                sizes[element] += size
+    return {e for e, size in sizes.items() if 2 * size > total or e in articles}
+
+
 def page_blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, without those in menus, footers, adverts and the like.
 
     Character references are decoded and white space becomes single spaces. A page header
-    is left out, but the header of an article is part of it.
+    is left out, but the header of an article is part of it. If no article stands elsewhere, an
+    element that only its name or a form marks as an aside stays when it holds an article or
+    most of the text.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # tag, whether it hides its text
+    found: list[tuple[list[tuple[str, tuple[int, ...]]], tuple[str, ...]]] = []
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, whether it hides its text, asides by name around it
     path: list[str] = []
-    parts: list[str] = []
+    parts: list[tuple[str, tuple[int, ...]]] = []
+    within: tuple[int, ...] = ()
     hidden = at = 0
 
     def end_block() -> None:
-        if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append(Block(text, tuple(path)))
+        if parts:
+            found.append((parts.copy(), tuple(path)))
         parts.clear()
 
     def close_last() -> None:
-        nonlocal hidden
-        tag, hides = stack.pop()
+        nonlocal hidden, within
+        tag, hides, within = stack.pop()
         hidden -= hides
         if tag in CONTAINERS:
             path.pop()
 
     for m in _MARKUP.finditer(html):
         if not hidden:
-            parts.append(html[at : m.start()])
+            parts.append((html[at : m.start()], within))
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "br":
-            parts.append(" ")
+            parts.append((" ", within))
         if tag in BLOCKS:
             end_block()
         if not tag or tag in VOID or m["rest"].endswith("/"):
             continue
         if m["close"]:
-            if any(tag == open_tag for open_tag, _ in stack):
+            if any(tag == open_tag for open_tag, *_ in stack):
                 while stack[-1][0] != tag:
                     close_last()
                 close_last()
             continue
         names = " ".join(filter(None, (x for found in _NAMES.findall(m["rest"]) for x in found))).lower()
-        words = set(re.findall(r"[a-z]+", names))
         inner = any(p.rpartition("/")[2].startswith(("article", "main")) for p in path)
-        hides = tag not in ("html", "body") and (tag in ASIDE_TAGS or bool(words & ASIDE_NAMES) or (not inner and (tag == "header" or "header" in words)))
-        stack.append((tag, hides))
+        hides = tag in ASIDE_TAGS or (tag == "header" and not inner)
+        stack.append((tag, hides, within))
+        if tag not in ("html", "body") and (tag == "form" or names_aside(names, ASIDE_NAMES) or (not inner and names_aside(names, {"header"}))):
+            within = (*within, m.start())
         hidden += hides
         if tag in CONTAINERS:
             path.append(f"{path[-1] if path else ''}/{tag}" + (f".{names}" if names else ""))
     if not hidden:
-        parts.append(html[at:])
+        parts.append((html[at:], within))
     end_block()
-    return blocks
+    spared = _spared(found)
+    texts = ("".join(text for text, around in parts if spared.issuperset(around)) for parts, _ in found)
+    return [Block(text, inside) for raw, (_, inside) in zip(texts, found, strict=True) if (text := " ".join(unescape(raw).split()))]
 
 
 def token_hash(block: Block) -> int:
