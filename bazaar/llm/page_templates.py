@@ -154,51 +154,63 @@ def token_hash(block: Block) -> int:
 
 
 def _tokens_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+    types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
         rows = []
-        for page_id, host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            tokens: dict[str | int, list[int]] = {}
-            for block in page_blocks(html):
-                for token in (*set(block.inside), token_hash(block)):
+        for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            tokens: dict[str | int | None, list[int]] = {None: [0, 0]}
+            blocks = page_blocks(html)
+            hashes = [token_hash(block) for block in blocks]
+            content = int.from_bytes(blake2b(repr(hashes).encode(), digest_size=8).digest(), "little", signed=True)
+            for block, block_hash in zip(blocks, hashes, strict=True):
+                for token in (None, *set(block.inside), block_hash):
                     seen = tokens.setdefault(token, [0, 0])
                     seen[0] += 1
                     seen[1] += len(block.text)
             for token, (n, chars) in tokens.items():
                 is_path = isinstance(token, str)
-                rows.append((page_id, host, token if is_path else None, None if is_path else token, n, chars))
+                rows.append((host, content, token if is_path else None, None if is_path else token, n, chars))
         if rows:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "path", "hash", "n", "n_chars"])
+            yield pa.RecordBatch.from_arrays(columns, ["host", "content", "path", "hash", "n", "n_chars"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """The main slot and the template text of every host.
 
-    ``pages`` has ``page_id``, ``host`` and ``html``, none null. Returns ``host``, ``slot``
-    (path of the container with the articles) and ``notices`` (hashes of text blocks that
-    belong to the template). A class belongs to the template if at least half of the host's
-    pages, and three, have it.
+    ``pages`` has ``host`` and ``html``, none null. Returns ``host``, ``slot`` (path of the
+    container with the articles) and ``notices`` (hashes of text blocks that belong to the
+    template). A class belongs to the template if at least half of the host's pages, and
+    three, have it. Pages with the same text blocks count as one.
     """
-    found = pages.select("page_id", "host", "html").mapInArrow(
-        _tokens_task, "page_id string, host string, path string, hash long, n long, n_chars long"
+    found = pages.select("host", "html").mapInArrow(
+        _tokens_task, "host string, content long, path string, hash long, n long, n_chars long"
     )
-    vectors = found.groupBy("host", "path", "hash").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("n_pages"), F.sum("n_chars").alias("n_chars")
+    vectors = found.distinct().groupBy("host", "path", "hash").agg(
+        F.bit_xor(F.xxhash64("content", "n")).alias("vector"), F.count("*").alias("n_pages"), F.sum("n_chars").alias("n_chars")
     )
-    total = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = settle(vectors.join(total, "host").where("2 * n_pages >= host_pages"))
+    shared = settle(vectors.where(f"n_pages >= {LEAST_PAGES}"))
+    whole_page = "path is null and hash is null"
+    total = shared.where(whole_page).select("host", F.col("n_pages").alias("host_pages"))
+    frequent = shared.where(f"not ({whole_page})").join(total, "host").where("2 * n_pages >= host_pages")
     classes = frequent.groupBy("host", "vector", "n_pages").agg(F.count("*").alias("n_tokens"))
-    template = frequent.join(classes.where(f"n_tokens > 1 and n_pages >= {LEAST_PAGES}"), ["host", "vector", "n_pages"])
-    most = template.groupBy("host").agg(F.max("n_chars").alias("most"))
+    template = frequent.join(classes.where("n_tokens > 1"), ["host", "vector", "n_pages"])
+    notices = template.groupBy("host").agg(F.collect_list("hash").alias("notices"))
+    return settle(_main_slots(frequent.where("path is not null")).join(notices, "host", "full"))
+
+
+def _main_slots(containers: DataFrame) -> DataFrame:
+    """The smallest container of a host with most of the text, articles before others.
+
+    It has at least 70 % of the text of the largest of its kind, and half of the page's, so
+    teasers don't replace the article they stand beside.
+    """
     kind = F.regexp_extract("path", r"/(\w+)[^/]*$", 1)
-    rank = F.when(kind == "article", 0).when(kind == "main", 1).otherwise(2)
-    fits = (rank < 2) | (10 * F.col("n_chars") >= 7 * F.col("most"))
-    slot = F.min(F.when(F.col("path").isNotNull() & fits, F.struct(rank.alias("rank"), F.col("n_chars"), F.col("path"))))
-    return settle(
-        template.join(most, "host").groupBy("host")
-        .agg(slot["path"].alias("slot"), F.collect_list("hash").alias("notices"))
-    )
+    ranked = containers.withColumn("rank", F.when(kind == "article", 0).when(kind == "main", 1).otherwise(2))
+    largest = ranked.groupBy("host", "rank").agg(F.max("n_chars").alias("largest"))
+    most = ranked.groupBy("host").agg(F.max("n_chars").alias("most"))
+    fits = ranked.join(largest, ["host", "rank"]).join(most, "host").where("10 * n_chars >= 7 * largest and 2 * n_chars >= most")
+    return fits.groupBy("host").agg(F.min(F.struct("rank", "n_chars", "path"))["path"].alias("slot"))
 
 
 def main_text(html: str, slot: str | None, notices: Container[int]) -> str:
@@ -238,7 +250,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows are extracted each; an empty table gives no rows.
     """
     hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of().alias("host"))
-    templates = deduce_templates(hosted.withColumn("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
+    templates = deduce_templates(hosted)
     joined = hosted.join(templates, "host", "left").select("page_id", "url", "html", "slot", "notices")
     kind = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(_extract_task, f"page_id {kind}, url string, text string")
