@@ -6,6 +6,9 @@ such a run. A CGK random walk embeds windows and items so that a small edit dist
 a small Hamming distance: it copies the current word to the output and moves on or stays by a
 random bit that depends on the step and the word. Sampling coordinates of several walks gives
 the hash tables in which a window meets its item, and the exact edit distance decides.
+
+Fewer samples agree the longer the sequences are. So long items are looked up by their pieces:
+if at most a fifth of an item is edited, that also holds for one of its pieces at least.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ WALKS = 8
 TABLES_PER_WALK = 5
 COORDINATES = 3
 EDITED_SHARE = 0.2
+PIECE_WORDS = 32
+"""Items of twice as many words or more are looked up by pieces of at least this many."""
 BLOCK_ITEMS = 20_000
 """Items matched in one pass over the documents; more items take more passes."""
 
@@ -69,10 +74,10 @@ def infix_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, with seeds: (run hash, item, place) sorted by hash.
+    """Benchmark items as word hashes, with seeds: (run hash, piece, place) sorted by hash.
 
-    The edits cut an item into unedited runs; a seed is as long as the longest of them must be
-    at least, up to four words.
+    A short item is its only piece. The edits cut a piece into unedited runs; a seed is as long
+    as the longest of them must be at least, up to four words.
     """
 
     ids: list
@@ -82,8 +87,14 @@ class Items:
     def __post_init__(self) -> None:
         self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.bands: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
-        by_size, by_band = defaultdict(list), defaultdict(list)
+        self.pieces: list[np.ndarray] = []
+        self.places: list[tuple[int, int]] = []  # item of each piece, and where in it the piece begins
         for i, words in enumerate(self.words):
+            cuts = np.linspace(0, words.size, max(1, words.size // PIECE_WORDS) + 1).astype(int).tolist()
+            self.pieces += [words[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            self.places += [(i, a) for a in cuts[:-1]]
+        by_size, by_band = defaultdict(list), defaultdict(list)
+        for i, words in enumerate(self.pieces):
             edits = int(self.edited_share * words.size)
             size = min(4, -(-(words.size - edits) // (edits + 1)))
             by_size[size] += [(int(h), i, at) for at, h in enumerate(window_hashes(words, size))]
@@ -93,7 +104,7 @@ class Items:
             self.seeds[size] = np.array(hashes, np.uint64), np.array(item), np.array(at)
         for band, members in by_band.items():
             tables: dict[int, list[int]] = defaultdict(list)
-            keys = sampled_keys(*padded([self.words[i] for i in members]), band)
+            keys = sampled_keys(*padded([self.pieces[i] for i in members]), band)
             for i, row in zip(members, keys.tolist(), strict=True):
                 for key in set(row):
                     tables[key].append(i)
@@ -101,7 +112,7 @@ class Items:
 
     @staticmethod
     def band(size: int) -> int:
-        """The shortest item length that shares hash tables with items of ``size`` words."""
+        """The shortest piece length that shares hash tables with items of ``size`` words."""
         return 1 << (size.bit_length() - 1)
 
 
@@ -115,22 +126,23 @@ def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def candidate_windows(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
-    """Per band the first words of windows that may hold an item, each once."""
+    """Per band the first words of windows that may hold a piece of an item, each once."""
     found = defaultdict(list)
-    for size, (hashes, item, at) in items.seeds.items():
+    for size, (hashes, piece, at) in items.seeds.items():
         runs = window_hashes(words, size)
         place = np.minimum(np.searchsorted(hashes, runs), hashes.size - 1)
         for p in np.flatnonzero(hashes[place] == runs).tolist():
             begin = bounds[np.searchsorted(bounds, p, "right") - 1]
             same = slice(place[p], np.searchsorted(hashes, runs[p], "right"))
-            for i, q in zip(item[same].tolist(), at[same].tolist(), strict=True):
-                found[items.band(items.words[i].size)].append(max(begin, p - q))
+            for i, q in zip(piece[same].tolist(), at[same].tolist(), strict=True):
+                found[items.band(items.pieces[i].size)].append(max(begin, p - q))
     return {band: np.unique(starts) for band, starts in found.items()}
 
 
 def find_items(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
     """(text, item) to (edits, first word, word after the last) of the closest occurrence."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    tried: set[tuple[int, int]] = set()
     for band, starts in candidate_windows(items, words, bounds).items():
         texts = np.searchsorted(bounds, starts, "right") - 1
         ends = np.minimum(starts + band, bounds[texts + 1])
@@ -142,10 +154,14 @@ def find_items(items: Items, words: np.ndarray, bounds: np.ndarray) -> dict[tupl
             keys = sampled_keys(*windows, band)
             hit = known[np.minimum(np.searchsorted(known, keys), known.size - 1)] == keys
             for w in np.flatnonzero(hit.any(axis=1)).tolist():
-                start, text = int(starts[a + w]), int(texts[a + w])
+                place, text = int(starts[a + w]), int(texts[a + w])
                 low, high = int(bounds[text]), int(bounds[text + 1])
-                for i in {i for key in keys[w][hit[w]].tolist() for i in tables[key]}:
-                    item = items.words[i]
+                for piece in {i for key in keys[w][hit[w]].tolist() for i in tables[key]}:
+                    i, before = items.places[piece]
+                    item, start = items.words[i], max(low, place - before)
+                    if (i, start) in tried:
+                        continue
+                    tried.add((i, start))
                     most = int(items.edited_share * item.size)
                     if best.get((text, i), (most + 1,))[0] == 0:
                         continue

@@ -151,6 +151,28 @@ def test_edited_benchmark_items_are_found(spark):
     assert all(r.edits <= 4 for r in found)
 
 
+def test_long_edited_items_are_found(spark):
+    rng = random.Random(6)
+    items = [[f"{w}{rng.randrange(50)}" for w in rng.choices(WORDS, k=800)] for _ in range(12)]
+    rows = []
+    for i, item in enumerate(items):
+        changed = set(rng.sample(range(800), 155))
+        rows.append((i, " ".join(["before"] * 9 + ["changed" if k in changed else w for k, w in enumerate(item)] + ["after"] * 9)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(i, i, 155) for i in range(12)}
+
+
+def test_leaks_and_near_copies_without_an_id_go(spark):
+    item, clean, base = (" ".join(passage(seed, n)) for seed, n in ((600, 30), (601, 60), (602, 200)))
+    rows = [(None, f"a {item}"), (1, f"b {item}"), (1, clean), (None, clean), (2, None)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.drop_leaking_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[2:])
+    copies = spark.createDataFrame([(None, base), (None, f"{base} end"), (None, clean)], "doc_id long, text string")
+    assert sorted(r.text.removesuffix(" end") for r in ngram_join.keep_one_per_group(copies).collect()) == sorted([base, clean])
+
+
 def test_pasted_passages_are_removed_once(spark):
     shared = " ".join(passage(7, 60))
     own = [" ".join(passage(50 + i, 40)) for i in range(3)]
@@ -190,6 +212,22 @@ def test_license_templates(spark):
     assert [(m.label, m.start) for m in got[3].phrases] == [("cc-by", 8), ("reserved", 5)]
 
 
+def test_standard_notices_of_gnu_licenses_and_isc(spark):
+    gnu = (
+        "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License,"
+        " or (at your option) any later version."
+    )
+    isc = (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies."
+    )
+    names = [("General Public License", "3"), ("Lesser General Public License", "2.1"), ("Lesser General Public License", "3"), ("Affero General Public License", "3")]
+    rows = list(enumerate([*(gnu.format(*n) for n in names), isc, isc.replace("/or", "")]))
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    labels = ["gpl-3.0-or-later", "lgpl-2.1-or-later", "lgpl-3.0-or-later", "agpl-3.0-or-later", "isc", "isc"]
+    assert [[m.label for m in r.notices] for r in sorted(got, key=lambda r: r.doc_id)] == [[label] for label in labels]
+
+
 def test_article_text_without_page_furniture(spark):
     page = (
         "<html><head><title>t</title></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>"
@@ -201,6 +239,31 @@ def test_article_text_without_page_furniture(spark):
     assert got == {i: f"Title & {i}\n\nFirst bold part here\n\nSecond {i}" for i in range(4)} | {9: "", 10: "plain < text"}
 
 
+def article_texts(spark, pages: list[tuple[str, str]]) -> list[str]:
+    rows = [(i, f"https://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    got = page_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_wrappers_named_like_asides_keep_their_article():
+    for html in (
+        "<div class='content-sidebar-wrap'><p>Text</div>", "<div class='no-sidebar'><p>Text</div>", "<article class='post tag-search'><p>Text</article>",
+        "<div class=sidebar><article><p>Text</article></div><p>x", "<form id=page><p>Text</form>", "<div class=site-footer>x</div><article>Text</article>",
+    ):
+        assert "Text" in [b.text for b in page_templates.page_blocks(f"<body>{html}</body>")]
+    assert [b.text for b in page_templates.page_blocks("<div class='site-footer'>x</div><article>Text</article>")] == ["Text"]
+
+
+def test_teasers_do_not_replace_the_article(spark):
+    page = "<body><article class=post><div><p>Long text of page {0}, which goes on</div></article><article class=card><div>See {0}</div></article></body>"
+    assert article_texts(spark, [("a.example", page.format(i)) for i in range(4)]) == [f"Long text of page {i}, which goes on" for i in range(4)]
+
+
+def test_copied_pages_keep_their_text(spark):
+    pages = [("a.example", "<body><div><p>One</p><p>Two</p></div></body>")] * 4 + [("a.example", "<body><div><p>Three</p></div></body>")]
+    assert article_texts(spark, pages) == ["One\n\nTwo"] * 4 + ["Three"]
+
+
 def test_toxicity_separates_unseen_texts(spark):
     rows = [(i, " ".join(passage(i, 30) + ["nasty", "vile"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]  # made-up insults
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
