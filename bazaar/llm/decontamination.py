@@ -231,6 +231,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop every document that holds a benchmark item."""
-    leaks = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop every document that holds a benchmark item.
+
+    Documents are told apart by their text, so ids may be null or repeated.
+    """
+    text_hash = F.xxhash64("text")
+    leaks = find_benchmark_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark)
+    leaks = leaks.select(F.col("doc_id").alias("__text_hash")).distinct()
+    return docs.withColumn("__text_hash", text_hash).join(leaks, "__text_hash", "left_anti").select(docs.columns)

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
@@ -244,6 +244,11 @@ def _link_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return settle(close.union(placed.groupBy("label", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")))
 
 
+def _nulls_last(doc_id: str) -> Column:
+    """An order of ids in which a text without one comes after all others."""
+    return F.coalesce(doc_id, F.lit((1 << 63) - 1))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``percent``.
 
@@ -263,19 +268,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         "indexed-texts",
     )
     firsts = indexed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("text_hash", "doc_id").alias("first_text")
+        F.min("doc_id").alias("first_id"), F.min_by("text_hash", _nulls_last("doc_id")).alias("first_text")
     )
     groups = _shared_buckets(indexed)
-    wanted = groups.select("node").distinct().join(firsts, "node").where("first_id is not null")
-    wanted = settle(wanted.select("node", F.col("first_id").alias("doc_id"), F.col("first_text").alias("text_hash")))
-    chosen = texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
+    wanted = groups.select("node").distinct().join(firsts, "node")
+    wanted = settle(wanted.select("node", "first_id", "first_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_text"))
+    chosen = texts.join(wanted, same).dropDuplicates(["node"]).select("node", "text")
     sets = store(chosen.mapInArrow(_set_rows(words), "node long, grams array<long>"), "candidate-sets")
     labels = connected_components(_link_sets(groups, sets, percent))
     placed = firsts.join(labels, "node", "left").select("node", "first_id", "first_text", F.coalesce("label", "node").alias("label"))
     placed = store(placed, "set-labels")
-    lowest = placed.groupBy("label").agg(F.min("first_id").alias("component"), F.min_by("first_text", "first_id").alias("component_text"))
+    lowest = placed.groupBy("label").agg(F.min("first_id").alias("component"), F.min_by("first_text", _nulls_last("first_id")).alias("component_text"))
     components = store(placed.join(lowest, "label").select("node", "component", "component_text"), "set-components")
-    is_first = F.col("component").isNull() | (F.col("component").eqNullSafe(F.col("doc_id")) & (F.col("component_text") == F.col("text_hash")))
+    is_first = F.col("component_text").isNull() | (F.col("component").eqNullSafe(F.col("doc_id")) & (F.col("component_text") == F.col("text_hash")))
     return indexed.drop("keys").join(components, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_hash", is_first.alias("is_first")
     )
