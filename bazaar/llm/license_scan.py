@@ -33,6 +33,16 @@ TEMPLATES = {
     "gpl-3.0": "[this work is] [this program is] licensed under the [terms of the] gnu general public license version 3 [0]",
     "gpl-2.0-or-later": "under the terms of the gnu general public license as published by the free software foundation"
     " either version 2 [of the license] or [at your option] any later version",
+    "gpl-3.0-or-later": "under the terms of the gnu general public license as published by the free software foundation"
+    " either version 3 [of the license] or [at your option] any later version",
+    "lgpl-2.1-or-later": "under the terms of the gnu lesser general public license as published by the free software foundation"
+    " either version 2.1 [of the license] or [at your option] any later version",
+    "lgpl-3.0-or-later": "under the terms of the gnu lesser general public license as published by the free software foundation"
+    " either version 3 [of the license] or [at your option] any later version",
+    "agpl-3.0-or-later": "under the terms of the gnu affero general public license as published by the free software foundation"
+    " either version 3 [of the license] or [at your option] any later version",
+    "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby"
+    " granted provided that the above copyright notice and this permission notice appear in all copies",
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
     "cc-by-4.0": "licensed under [a] [creative commons attribution] [cc by] 4.0 [international license]",
     "cc-by-sa-4.0": "licensed under [a] cc by sa 4.0",
