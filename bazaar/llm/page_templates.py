@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -31,12 +32,13 @@ BLOCKS = set(
 CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ASIDE_TAGS = {"nav", "footer", "aside", "head", "button", "select", "dialog", "menu", "object"}
-ASIDE_NAMES = set(
+ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice notices popup promo"
     " related search share sharing sidebar social sponsor sponsored subscribe".split()
 )
 """Names that mark an element as no part of the article, as a whole class, id or role."""
+HEADER_NAMES = frozenset(["header"])
 PLAIN_NAMES = set(
     "area bar block bottom box button buttons container desktop form global icons inner item items left link links list main"
     " mobile outer page post posts primary right secondary section site slot sticky text top unit widget wrap wrapper".split()
@@ -60,7 +62,8 @@ class Block(NamedTuple):
     inside: tuple[str, ...]
 
 
-def names_aside(names: str, marks: Container[str]) -> bool:
+@lru_cache(1 << 14)
+def names_aside(names: str, marks: frozenset[str]) -> bool:
     """Whether one of the names is a mark, or a compound of marks and plain words."""
     for name in names.split():
         words = re.findall(r"[a-z]+", name)
@@ -134,7 +137,7 @@ def page_blocks(html: str) -> list[Block]:
         inner = any(p.rpartition("/")[2].startswith(("article", "main")) for p in path)
         hides = tag in ASIDE_TAGS or (tag == "header" and not inner)
         stack.append((tag, hides, within))
-        if tag not in ("html", "body") and (tag == "form" or names_aside(names, ASIDE_NAMES) or (not inner and names_aside(names, {"header"}))):
+        if tag not in ("html", "body") and (tag == "form" or names_aside(names, ASIDE_NAMES) or (not inner and names_aside(names, HEADER_NAMES))):
             within = (*within, m.start())
         hidden += hides
         if tag in CONTAINERS:
