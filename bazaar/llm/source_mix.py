@@ -9,7 +9,8 @@ proportion to the binary digits of their length, because they hold more connecte
 
 The cut in the ranking is found without sorting: sums per range of ranks say in which range the
 cut lies, and that range is divided again. Every task sums its own rows first, so a source may
-hold any share of all rows. All steps are built-in Spark expressions.
+hold any share of all rows. What is known of each source is kept as a Parquet table, whose size tells
+Spark whether to broadcast it. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -88,11 +89,12 @@ def _cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
         held = held.where(F.col("range").between(0, RANGES - 1)).groupBy("__source", "slope", "rest", "cut", "before", "range")
         sums = held.agg(F.sum("size").alias("words")).withColumn("end", F.col("before") + F.sum("words").over(order))
         reached = sums.where("end >= rest").groupBy("__source", "slope", "rest").agg(F.min_by(F.struct("cut", "range", "end", "words"), "range").alias("at"))
-        state = settle(
+        state = store(
             reached.select(
                 "__source", "slope", "rest", (F.col("at.cut") + F.col("at.range") * width).alias("cut"),
                 (F.col("at.end") - F.col("at.words")).alias("before"), F.col("at.end").alias("end"),
-            )
+            ),
+            "source-cuts",
         )
     nearer = (F.col("end") - F.col("rest") <= F.col("rest") - F.col("before")).cast("long")
     return state.select("__source", (F.col("cut") + nearer).alias("cut"))
@@ -127,14 +129,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
     slopes = _slopes(bands, sources).withColumnRenamed("source", "__source")
     same = F.col("source").eqNullSafe(F.col("__source"))
-    sloped = settle(sources.join(slopes, same, "left").drop("__source"))
+    sloped = store(sources.join(slopes, same, "left").drop("__source"), "source-shares")
     cuts = _cuts(sized, sloped.where("rest > 0 and slope > 0"))
     plan = sloped.join(cuts, same, "left").select(
         F.col("source").alias("__source"), F.struct("size", "target", "certain", "slope", "cut").alias("__plan")
     )
 
     extra = F.coalesce(_rank(bits, F.col("size"), F.col("__plan.slope")) < F.col("__plan.cut"), F.lit(False)) & (F.col("size") > 0)
-    mixed = docs.withColumn("size", word_count()).join(settle(plan), same)
+    mixed = docs.withColumn("size", word_count()).join(store(plan, "source-plan"), same)
     mixed = mixed.withColumn("copies", F.col("__plan.certain") + extra.cast("long"))
     return mixed.withColumns(
         {"source_size": F.col("__plan.size"), "target": F.col("__plan.target"), "taken": F.col("size") * F.col("copies")}
