@@ -243,7 +243,8 @@ def _search_blocks(dimensions: int, same_label: bool, most: int) -> Callable:
                     hits["at"], hits["window"], hits["id"], hits["score"] = asked[row], window, ids[column], scores[row, column]
                     new.append(hits)
                 best = _best(np.concatenate(new), most)
-                full = best[most - 1 :][(best["at"][most - 1 :] == best["at"][: best.size - most + 1]) & (best["window"][most - 1 :] == best["window"][: best.size - most + 1])]
+                first, last = best[: max(0, best.size - most + 1)], best[most - 1 :]
+                full = last[(first["at"] == last["at"]) & (first["window"] == last["window"])]
                 lows[full["at"], full["window"]] = full["score"]
             results.append(pa.table({"row": rows[best["at"]], "window": best["window"], "id": best["id"], "score": best["score"]}))
         return pa.concat_tables(results) if results else pa.table({"row": pa.array([], pa.int64()), "window": pa.array([], pa.int32()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
