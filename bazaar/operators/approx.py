@@ -18,6 +18,7 @@ from bazaar.operators.products import live_order_counts
 from bazaar.sources.tables import Tables
 
 SKETCH_LG_K = 14
+BUYERS_LG_K = 15
 QUANTILE_ACCURACY = 10_000
 # Supports are compared in integer parts per million.
 SUPPORT_SCALE = 1_000_000
@@ -145,3 +146,30 @@ def approx_top_products(t: Tables, support: float = 0.01) -> DataFrame:
         )
         .select("product_id", "units_estimate")
     )
+
+
+def quarterly_buyers(t: Tables, lg_k: int = BUYERS_LG_K) -> DataFrame:
+    """One summary of the buying accounts of each calendar quarter, any status.
+
+    A theta sketch keeps a sample of account hashes. Unlike counts, two of them can be subtracted,
+    and summaries of parts of a quarter can be united.
+    """
+    ts = F.col("order_purchase_timestamp")
+    quarter = F.trunc(ts, "quarter").cast("timestamp_ntz").alias("quarter_start")
+    buyers = t.shop_orders.filter(F.col("customer_id").isNotNull() & ts.isNotNull())
+    return buyers.groupBy(quarter).agg(F.theta_sketch_agg("customer_id", lg_k).alias("buyers"))
+
+
+def lost_accounts(summaries: DataFrame) -> DataFrame:
+    """Estimated accounts that bought in one quarter and not in a later one, for every two quarters.
+
+    ``summaries`` comes from :func:`quarterly_buyers`, one small row per quarter. With its default
+    size the standard error is below 1% of the accounts that bought in either quarter.
+    """
+    start = F.col("quarter_start")
+    dated = summaries.withColumn("last", summaries.agg(F.max("quarter_start")).scalar())
+    later = F.explode(F.sequence(F.add_months(start, 3), F.col("last").cast("date"), F.expr("interval 3 months")))
+    pairs = dated.filter("quarter_start < last").select("quarter_start", "buyers", later.alias("later"))
+    others = summaries.select(start.cast("date").alias("later"), start.alias("later_quarter_start"), F.col("buyers").alias("later_buyers"))
+    lost = F.theta_sketch_estimate(F.theta_difference("buyers", "later_buyers")).cast("double")
+    return pairs.join(others, "later").select("quarter_start", "later_quarter_start", lost.alias("lost_accounts"))

@@ -257,3 +257,29 @@ SELECT product_id, product_category_name FROM products
 WHERE product_category_name IS NULL OR length(trim(product_category_name, ' ')) = 1
 ORDER BY product_category_name NULLS LAST, product_id
 """
+
+
+def column_profiles(df: DataFrame, table: str) -> DataFrame:
+    """Rows, nulls, exact distinct values and extremes of every column, from one aggregate."""
+
+    def profile(c: str) -> Column:
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            (F.count("*") - F.count(c)).alias("n_nulls"),
+            F.count_distinct(c).alias("n_distinct"),
+            F.min(c).cast("string").alias("min_value"),
+            F.max(c).cast("string").alias("max_value"),
+        )
+
+    profiles = df.agg(F.count("*").alias("n_rows"), F.array(*map(profile, df.columns)).alias("columns"))
+    rows = profiles.select(F.lit(table).alias("table_name"), "n_rows", F.explode("columns").alias("c"))
+    return rows.select("table_name", "c.column_name", "n_rows", "c.n_nulls", "c.n_distinct", "c.min_value", "c.max_value")
+
+
+def profile_marketplace_tables(t: Tables, updates: DataFrame) -> DataFrame:
+    """Profile every column of the six tables and of the later order exports.
+
+    Text compares by code point, numbers and times by value; extremes are written as text. An
+    empty table has its columns listed with zero counts.
+    """
+    return _union([column_profiles(df, name) for name, df in [*t.items(), ("order_updates", updates)]])

@@ -3,10 +3,11 @@
 Orders are exported as snapshots: the same order may arrive again with a later status
 and more milestones, and a batch may hold an older and a newer snapshot of one order.
 The merge keeps the most advanced row per ``order_id``: the furthest step that its status or
-its milestones show, then more milestone times, then the latest one. A stale row that arrives
-late therefore never undoes progress, and batches merged in any order give the same table.
-The choice is an aggregate (``max_by``) rather than a window, so
-an order with very many rows is reduced inside each task before the shuffle.
+its milestones show, then the furthest status, then the newest export, then more milestone
+times and the latest one. A stale row that arrives late therefore never undoes progress, a
+correction replaces the row that it corrects, and batches merged in any order give the same
+table. The choice is an aggregate (``max``) rather than a window, so an order with very many
+rows is reduced inside each task before the shuffle.
 
 Tables are versioned folders ``<table>/version=<n>``; a merge reads the latest version
 and writes the next one, so readers never see a half-written table and a failed merge
@@ -15,11 +16,13 @@ leaves the previous version intact: a version counts once its write was committe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.workspace import matching_files
-from bazaar.sources.schema import SCHEMAS
+from bazaar.sources.schema import ORDER_UPDATES, SCHEMAS
 
 # The step that an order has reached once a milestone time is known.
 MILESTONES = {
@@ -49,30 +52,39 @@ def _progress() -> F.Column:
     return rank
 
 
-def merge_order_snapshots(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """One row per non-null ``order_id`` of ``current`` and ``updates`` combined.
+def order_snapshots(*exports: DataFrame | None) -> DataFrame:
+    """All rows with an ``order_id`` of several exports, in the columns of a later export.
 
-    Columns are the eight declared order columns.
+    ``exported_at`` is null for rows of an export without it, which is older than all others.
     """
-    columns = SCHEMAS["shop_orders"].fieldNames()
-    rows = updates.select(*columns)
-    if current is not None:
-        rows = rows.unionByName(current.select(*columns))
+    columns = ORDER_UPDATES.fieldNames()
+    made = F.lit(None).cast("timestamp_ntz").alias("exported_at")
+    rows = [e.select(*columns[:-1], "exported_at" if "exported_at" in e.columns else made) for e in exports if e is not None]
+    return reduce(DataFrame.unionByName, rows).filter(F.col("order_id").isNotNull())
+
+
+def snapshot_rank() -> Column:
+    """A struct with all columns of a snapshot; the current row of an order has its maximum."""
     filled = sum((F.col(c).isNotNull().cast("int") for c in MILESTONES), F.lit(0))
-    latest = F.greatest(*[F.col(c) for c in MILESTONES])
-    ordering = F.struct(
-        F.greatest(_progress(), *(F.when(F.col(c).isNotNull(), step) for c, step in MILESTONES.items())).alias("reached"),
-        filled.alias("filled"),
-        latest.alias("latest"),
+    steps = (F.when(F.col(c).isNotNull(), step) for c, step in MILESTONES.items())
+    return F.struct(
+        F.greatest(_progress(), *steps).alias("reached"),
         _progress().alias("progress"),
-        *[F.col(c) for c in columns],
-    )
-    best = (
-        rows.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("row"))
+        F.col("exported_at"),
+        filled.alias("filled"),
+        F.greatest(*map(F.col, MILESTONES)).alias("latest"),
+        *map(F.col, SCHEMAS["shop_orders"].fieldNames()),
     )
-    return best.select(*[F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def merge_order_snapshots(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """One row per non-null ``order_id`` of ``current`` and ``updates`` combined.
+
+    Columns are the eight declared order columns and ``exported_at``, the export that the row
+    comes from (null for the first).
+    """
+    best = order_snapshots(updates, current).groupBy("order_id").agg(F.max(snapshot_rank()).alias("row"))
+    return best.select(*[F.col(f"row.{c}").alias(c) for c in ORDER_UPDATES.fieldNames()])
 
 
 def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
@@ -82,7 +94,7 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | No
         return 0, None
     newest = max(int(path.split("version=")[-1].split("/")[0]) for path, _ in committed)
     path = f"{table.rstrip('/')}/version={newest}"
-    return newest, spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
+    return newest, spark.read.schema(ORDER_UPDATES).parquet(path)
 
 
 def merge_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
@@ -92,4 +104,4 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame
     merged = merge_order_snapshots(current, updates)
     path = f"{table.rstrip('/')}/version={version + 1}"
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(path)
+    return spark.read.schema(ORDER_UPDATES).parquet(path)

@@ -11,22 +11,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.operators import (
     approx,
     baskets,
     customers,
+    delivery,
+    facts,
     learning,
     payments,
     products,
     quality,
+    restatements,
     sellers,
     snapshots,
     trends,
 )
+from bazaar.functions import versions
 from bazaar.functions.workspace import job_folder, new_run_folder
-from bazaar.sources.tables import Tables, load_tables
+from bazaar.sources.tables import Tables, load_tables, read_order_updates
 
 
 def _over_tables(analysis: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -118,11 +121,50 @@ def late_delivery_classifier(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_order_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the orders of ``source`` and then each later export of ``order_updates`` into the
+    """Merge the orders of ``source`` and all later exports of ``order_updates`` into the
     current-orders table, one row per order with its most advanced snapshot."""
-    table = job_folder(spark, "current_orders")
-    merged = snapshots.merge_into(spark, table, load_tables(spark, source).shop_orders)
-    updates = spark.read.parquet(f"{source}/order_updates.parquet")
-    for export in updates.select("exported_at").distinct().orderBy("exported_at").collect():
-        merged = snapshots.merge_into(spark, table, updates.where(F.col("exported_at").eqNullSafe(F.lit(export[0]))))
-    return merged
+    arrived = snapshots.order_snapshots(load_tables(spark, source).shop_orders, read_order_updates(spark, source))
+    return snapshots.merge_into(spark, job_folder(spark, "current_orders"), arrived).drop("exported_at")
+
+
+def _over_exports(analysis: Callable[[Tables, DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job of an analysis that also needs the later exports of order rows."""
+
+    def job(spark: SparkSession, source: str) -> DataFrame:
+        return analysis(load_tables(spark, source), read_order_updates(spark, source))
+
+    job.__name__ = job.__qualname__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+restated_monthly_revenue = _over_exports(restatements.restated_monthly_revenue)
+price_change_since_last_sale = _over_exports(facts.price_change_since_last_sale)
+orders_in_transit_by_day = _over_exports(delivery.orders_in_transit_by_day)
+delivery_time_survival = _over_exports(delivery.delivery_time_survival)
+profile_marketplace_tables = _over_exports(quality.profile_marketplace_tables)
+
+
+def build_order_line_facts(spark: SparkSession, source: str) -> DataFrame:
+    """Write the cleaned order lines as a new version of the facts table and return its rows."""
+    lines = facts.order_line_facts(load_tables(spark, source), read_order_updates(spark, source))
+    return versions.publish(lines, job_folder(spark, "order_line_facts"))
+
+
+def incremental_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """Apply every export that is not yet applied to the stored monthly revenue and return what
+    each one changed."""
+    table = job_folder(spark, "monthly_revenue")
+    return restatements.apply_revenue_changes(load_tables(spark, source), read_order_updates(spark, source), table)
+
+
+def build_order_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Bring the stored history of order statuses up to the newest export and return it."""
+    table = job_folder(spark, "order_status_history")
+    return restatements.extend_status_history(load_tables(spark, source), read_order_updates(spark, source), table)
+
+
+def approx_lost_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Store one summary of buyers per quarter and estimate losses between any two quarters."""
+    summaries = versions.publish(approx.quarterly_buyers(load_tables(spark, source)), job_folder(spark, "quarterly_buyers"))
+    return approx.lost_accounts(summaries)

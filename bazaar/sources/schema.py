@@ -95,6 +95,9 @@ PRIMARY_KEYS: dict[str, str] = {
     "products": "product_id",
 }
 
+# A later export of order rows: the columns of shop_orders and when the export was made.
+ORDER_UPDATES = T.StructType([*SHOP_ORDERS.fields, T.StructField("exported_at", T.TimestampNTZType())])
+
 # Declared character limits of the text columns: VARCHAR(50) for the two code columns,
 # VARCHAR(100) for every other string column.
 DEFAULT_STRING_LIMIT = 100

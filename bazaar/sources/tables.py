@@ -13,7 +13,7 @@ from typing import Callable, Union
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.sources.schema import SCHEMAS
+from bazaar.sources.schema import ORDER_UPDATES, SCHEMAS
 
 TableSource = Union[DataFrame, Callable[[], DataFrame]]
 
@@ -89,6 +89,11 @@ def load_tables(spark: SparkSession, source: str) -> Tables:
     return Tables(**{name: partial(read_table, spark, source, name) for name in SCHEMAS})
 
 
+def read_order_updates(spark: SparkSession, source: str) -> DataFrame:
+    """Later exports of order rows, stored as ``<source>/order_updates.parquet``."""
+    return spark.read.schema(ORDER_UPDATES).parquet(table_path(source, "order_updates"))
+
+
 def catalog_tables(spark: SparkSession, database: str) -> Tables:
     """Bind the six tables of a catalog database, keeping only the declared columns."""
     return Tables(**{name: partial(_catalog_table, spark, database, name) for name in SCHEMAS})
