@@ -23,32 +23,52 @@ from bazaar.llm.words import LOWER, NOT_WORD
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_AS_PUBLISHED = "as published by the free software foundation either version {} [of the license] or [at your option] any later version"
+_AS_IS = "[this] [the] software is provided [by {12}] as is"
+
 TEMPLATES = {
     "mit": "[released] [distributed] [licensed] under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and"
-    " associated documentation files [the software] to deal in the software without restriction",
+    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+    " documentation files [the software] to deal in the software without restriction including without limitation the rights to"
+    " use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the"
+    " software is furnished to do so subject to the following conditions the above copyright notice and this permission notice"
+    " [including the next paragraph] shall be included in all copies or substantial portions of the software the software is"
+    " provided as is without warranty of any kind express or implied including but not limited to the warranties of"
+    " merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be"
+    " liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or"
+    " in connection with the software or the use or other dealings in the software",
     "apache-2.0": "licensed under the apache license version 2.0 [the license]",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided"
-    " that the following conditions are met",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met [1] redistributions of source code must retain the above copyright notice this list of"
+    " conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this"
+    " list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+    f" [[3] neither the name of {{12}} may be used to endorse or promote products derived from this software without specific prior"
+    f" written permission] {_AS_IS} and any express or implied warranties",
     "gpl-3.0": "[this work is] [this program is] licensed under the [terms of the] gnu general public license version 3 [0]",
-    "gpl-2.0-or-later": "under the terms of the gnu general public license as published by the free software foundation"
-    " either version 2 [of the license] or [at your option] any later version",
-    "gpl-3.0-or-later": "under the terms of the gnu general public license as published by the free software foundation"
-    " either version 3 [of the license] or [at your option] any later version",
-    "lgpl-2.1-or-later": "under the terms of the gnu lesser general public license as published by the free software foundation"
-    " either version 2.1 [of the license] or [at your option] any later version",
-    "lgpl-3.0-or-later": "under the terms of the gnu lesser general public license as published by the free software foundation"
-    " either version 3 [of the license] or [at your option] any later version",
-    "agpl-3.0-or-later": "under the terms of the gnu affero general public license as published by the free software foundation"
-    " either version 3 [of the license] or [at your option] any later version",
+    "gpl-2.0-or-later": "under the terms of the gnu general public license " + _AS_PUBLISHED.format("2"),
+    "gpl-3.0-or-later": "under the terms of the gnu general public license " + _AS_PUBLISHED.format("3"),
+    "lgpl-2.1-or-later": "under the terms of the gnu lesser general public license " + _AS_PUBLISHED.format("2.1"),
+    "lgpl-3.0-or-later": "under the terms of the gnu lesser general public license " + _AS_PUBLISHED.format("3"),
+    "agpl-3.0-or-later": "under the terms of the gnu affero general public license " + _AS_PUBLISHED.format("3"),
     "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby"
-    " granted provided that the above copyright notice and this permission notice appear in all copies",
+    f" granted provided that the above copyright notice and this permission notice appear in all copies [{_AS_IS} and the author"
+    " disclaims all warranties with regard to this software]",
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
-    "cc-by-4.0": "licensed under [a] [creative commons attribution] [cc by] 4.0 [international license]",
-    "cc-by-sa-4.0": "licensed under [a] cc by sa 4.0",
-    "cc-by-nc-4.0": "licensed under [a] cc by nc 4.0",
+    "cc-by-4.0": (
+        "licensed under [a] [the] creative commons attribution [cc by] 4.0 [international] [public] [license]",
+        "licensed under [a] [the] [creative commons] cc by 4.0 [international] [license]",
+    ),
+    "cc-by-sa-4.0": (
+        "licensed under [a] [the] creative commons attribution sharealike [cc by sa] 4.0 [international] [public] [license]",
+        "licensed under [a] [the] cc by sa 4.0 [international] [license]",
+    ),
+    "cc-by-nc-4.0": (
+        "licensed under [a] [the] creative commons attribution noncommercial [cc by nc] 4.0 [international] [public] [license]",
+        "licensed under [a] [the] cc by nc 4.0 [international] [license]",
+    ),
     "copyright-reserved": "copyright [c] {8} all rights reserved",
 }
+"""Wording of common notices and short licenses by label; a label may have several templates."""
 
 _NORMAL = bytes(np.where(NOT_WORD, 32, LOWER).astype(np.uint8))
 _ANY = None
@@ -149,10 +169,11 @@ def find_templates(words: list[bytes], spaced: bytes, templates: Sequence[Templa
 
 def find_phrase(spaced: bytes, phrase: bytes) -> list[int]:
     """Word positions where the words of ``phrase`` stand one after the other."""
-    at, places = spaced.find(phrase), []
+    at, last, word, places = spaced.find(phrase), 0, 0, []
     while at >= 0:
-        places.append(spaced.count(b" ", 0, at))
-        at = spaced.find(phrase, at + 1)
+        word += spaced.count(b" ", last, at)
+        places.append(word)
+        last, at = at, spaced.find(phrase, at + 1)
     return places
 
 
@@ -182,14 +203,15 @@ def _scan_task(phrases: dict[str, str], templates: Sequence[Template]) -> Callab
     return scan
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Find license phrases and template matches in every text.
 
     Returns ``doc_id``, ``n_words``, ``phrases`` and ``notices``: arrays of (label, start,
     end) in words from 0. Null and empty texts have no words and no matches; repeated rows are
-    scanned each; an empty table gives no rows.
+    scanned each; texts of any length are scanned whole, in time that follows their length; of
+    matches that overlap, each template reports the first and longest; an empty table gives no rows.
     """
-    compiled = [compile_template(label, markup) for label, markup in templates.items()]
+    compiled = [compile_template(label, m) for label, markup in templates.items() for m in ((markup,) if isinstance(markup, str) else markup)]
     match = "array<struct<label:string,start:bigint,end:bigint>>"
     return docs.select("doc_id", "text").mapInArrow(
         _scan_task(phrases, compiled), f"doc_id long, n_words long, phrases {match}, notices {match}"

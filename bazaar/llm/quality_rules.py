@@ -16,6 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_table
 from bazaar.llm.words import SPACES, find_words, text_slices, window_hashes
@@ -25,7 +26,8 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 NOT_NEWLINE = np.zeros(256, bool)
 NOT_NEWLINE[10] = True
 WINDOW = 8
-SAMPLE_ROWS = 500
+SAMPLE_ROWS = 100
+"""Texts of each partition that the rules are timed on."""
 
 
 class TextBatch:
@@ -128,12 +130,16 @@ RULES = (
 MEASURES = (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)
 
 
-def cascade(batch: TextBatch, rules: Sequence[Rule]) -> np.ndarray:
-    """Which texts pass all rules; each rule sees only what earlier ones let through."""
-    alive = np.arange(len(batch))
+def cascade(batch: TextBatch, rules: Sequence[Rule], known: dict[Callable, np.ndarray] | None = None) -> np.ndarray:
+    """Which texts pass all rules; each rule sees only what earlier ones let through.
+
+    ``known`` has measures of the whole batch that need not be taken again.
+    """
+    known, alive = known or {}, np.arange(len(batch))
+    words = known[n_words] if n_words in known else n_words(batch, alive)
     for rule in rules:
-        rejected = rule.rejects(rule.measure(batch, alive), n_words(batch, alive))
-        alive = alive[~rejected]
+        values = known[rule.measure][alive] if rule.measure in known else rule.measure(batch, alive)
+        alive = alive[~rule.rejects(values, words[alive])]
         if not alive.size:
             break
     kept = np.zeros(len(batch), bool)
@@ -142,18 +148,31 @@ def cascade(batch: TextBatch, rules: Sequence[Rule]) -> np.ndarray:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules by rejections per second on at most ``sample_rows`` texts, best first."""
-    sample = pa.array([row.text for row in docs.select("text").take(sample_rows)], pa.string())
-    spent, rejected = dict.fromkeys(rules, 1e-6), dict.fromkeys(rules, 0)
-    for *_, data, offsets in text_slices(sample):
-        batch = TextBatch(data, offsets)
-        rows = np.arange(len(batch))
-        words = n_words(batch, rows)
-        for rule in rules:
-            began = time.perf_counter()
-            rejected[rule] += int(rule.rejects(rule.measure(batch, rows), words).sum())
-            spent[rule] += time.perf_counter() - began
-    return sorted(rules, key=lambda rule: -rejected[rule] / spent[rule])
+    """Rules by rejections per second on a sample, best first; ties keep the given order.
+
+    The sample is the first ``sample_rows`` texts of every partition. Tasks measure them and
+    return only sums.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, spent, rejected = sample_rows, [0.0] * len(rules), [0] * len(rules)
+        for batch in batches:
+            for *_, data, offsets in text_slices(batch.column(0)[:left]):
+                texts = TextBatch(data, offsets)
+                rows = np.arange(len(texts))
+                words = n_words(texts, rows)
+                for i, rule in enumerate(rules):
+                    began = time.perf_counter()
+                    rejected[i] += int(rule.rejects(rule.measure(texts, rows), words).sum())
+                    spent[i] += time.perf_counter() - began
+            left -= min(left, batch.num_rows)
+            if not left:
+                break
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(rejected, pa.int64()), pa.array(spent)], ["rule", "rejected", "spent"])
+
+    trial = docs.select("text").mapInArrow(measure, "rule int, rejected long, spent double")
+    rates = {r.rule: r.rejected / (r.spent + 1e-6) for r in trial.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("spent").alias("spent")).collect()}
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -rates.get(i, 0))]
 
 
 def filter_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -178,8 +197,10 @@ def measure_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
     Returns ``doc_id``, the measures ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words``, ``base_failed`` (rejected by a base rule: fewer
-    than 20 words, or over 30 % repeated words) and ``kept`` (no rule rejects it). Texts
-    without words have zero measures and fail.
+    than 20 words, or over 30 % repeated words) and ``kept`` (no rule rejects it). Null and empty
+    texts and texts without words have zero measures and fail. Texts of any length are measured
+    whole, repeated rows each alike, and an empty table gives no rows. The verdict doesn't depend on
+    the order of the rules.
     """
     ordered = order_rules(docs, rules)
 
@@ -193,7 +214,7 @@ def measure_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
                 for rule in BASE_RULES:
                     failed |= rule.rejects(values[rule.measure], words)
                 kept = np.zeros(len(texts), bool)
-                kept[~failed] = cascade(texts, ordered)[~failed]
+                kept[~failed] = cascade(texts, ordered, values)[~failed]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:end], *map(pa.array, values.values()), pa.array(failed), pa.array(kept)],
                     ["doc_id", *(m.__name__ for m in MEASURES), "base_failed", "kept"],
@@ -209,5 +230,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """Drop documents that any quality rule rejects."""
+    """Drop documents that any quality rule rejects; see :func:`filter_documents` for odd rows."""
     return filter_documents(docs)

@@ -9,6 +9,7 @@ import pytest
 
 from bazaar.llm.passage_dedup import LEAST_WORDS, LINE_WORDS, documents_without_repeats, drop_repeated_passages, remove_repeated_passages
 
+
 def units(text: str) -> list[tuple[int, int, tuple]]:
     """(first word, word after the last, words) of every long line and of every window."""
     words = text.encode().lower().split()
