@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
@@ -33,6 +33,12 @@ FREQUENT_LIMIT = 1 << 17
 LISTED_SETS = 32
 """Sets that share a key are compared pair by pair up to this many, and in blocks beyond it."""
 
+HUB_SETS = 64
+"""Sets of a cluster that all its others are compared with first."""
+
+SALTS = 16
+"""Tasks that the sets sharing one key are dealt to."""
+
 BLOCK_SETS = 512
 BLOCK_GRAMS = 400_000
 BAND_GROWTH = 1.6
@@ -218,30 +224,68 @@ def _shared_buckets(indexed: DataFrame) -> DataFrame:
     return store(members.join(buckets, "key").select("bucket", "node").distinct(), "segment-groups")
 
 
+def _in_blocks(members: DataFrame, name: str) -> DataFrame:
+    """Deal the sets of each cluster to blocks of bounded size: ``name``, and the number of blocks."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_GRAMS))
+    sizes = store(members.groupBy("label").agg(blocks.alias(f"{name}_blocks")), f"{name}-sizes")
+    return members.join(sizes, "label").withColumn(name, F.pmod(F.xxhash64("node"), f"{name}_blocks"))
+
+
+def _copied(df: DataFrame, name: str) -> DataFrame:
+    """One copy of every row for each block of the other side."""
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(f"{name}_blocks") - 1)))
+
+
+def _compare(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of two sides with the same ``label``, ``low`` and ``high`` block."""
+    high = -1 - F.col("high")  # so that a block number names one side
+    columns = "label", "low", high.alias("high"), "node", "grams"
+    both = left.select(*columns, F.col("low").alias("own")).union(right.select(*columns, high.alias("own")))
+    return both.groupBy("label", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")
+
+
+def _link_clusters(members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of each cluster (``label``, ``node``, ``grams``).
+
+    All sets are compared with a few hubs first. In a cluster of near copies that links almost
+    all of them, and pairs within the largest connected part need no comparison. What is left
+    outside it is compared with the whole cluster, block against block: no pair becomes a row, and
+    each pair of blocks returns at most one link per set.
+    """
+    whole = store(_in_blocks(members, "low"), "cluster-members")
+    order = Window.partitionBy("label").orderBy(F.xxhash64("node"), "node")
+    hubs = whole.select("label", "node", "low_blocks").withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUB_SETS)
+    hubs = whole.select("node", "grams").join(hubs, "node")
+    none = F.lit(0).alias("high")
+    links = settle(_compare(whole.select("label", "low", none, "node", "grams"), _copied(hubs, "low").select("label", "low", none, "node", "grams"), percent))
+
+    parts = whole.select("label", "node").join(connected_components(links).withColumnRenamed("label", "part"), "node")
+    largest = parts.groupBy("label", "part").count().groupBy("label").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
+    core = store(parts.join(largest, ["label", "part"]).select("node"), "cluster-cores")
+    outside = store(_in_blocks(whole.select("label", "node", "grams").join(core, "node", "left_anti"), "high"), "cluster-rests")
+    sizes = outside.select("label", "high_blocks").distinct()
+    all_blocks = whole.select("label", "low_blocks").distinct()
+    rest = _compare(_copied(whole.join(sizes, "label"), "high"), _copied(outside.join(all_blocks, "label"), "low"), percent)
+    return links.union(rest)
+
+
 def _link_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets among those sharing a bucket.
 
-    Small buckets list their pairs. Large buckets that overlap are merged into clusters, and a
-    cluster is compared block against block: its sets are copied once per block, no pair
-    becomes a row, and each pair of blocks returns at most one link per set.
+    Small buckets list their pairs. Large buckets that overlap are merged into clusters.
     """
     sized = settle(groups.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")))
-    listed = groups.join(sized.where(F.col("n") <= LISTED_SETS).select("bucket"), "bucket")
+    crowded = sized.where(F.col("n") > LISTED_SETS).select("bucket", "hub", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = groups.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
+    listed = salted.join(crowded, ["bucket", "salt"], "left_anti")
     pairs = listed.select("bucket", F.col("node").alias("a")).join(listed.select("bucket", F.col("node").alias("b")), "bucket")
     pairs = settle(pairs.where("a < b").select("a", "b").distinct())
     left, right = (sets.select(F.col("node").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
     shared, total = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
     close = pairs.join(right, "b").join(left, "a").where(100 * shared >= percent * (total - shared)).select("a", "b")
 
-    large = groups.join(sized.where(F.col("n") > LISTED_SETS), "bucket")
-    clusters = connected_components(large.select(F.col("hub").alias("a"), F.col("node").alias("b")))
-    members = store(clusters.join(sets, "node"), "cluster-members")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_GRAMS))
-    sizes = settle(members.groupBy("label").agg(blocks.alias("blocks")))
-    placed = members.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "grams")
-    return settle(close.union(placed.groupBy("label", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")))
+    clusters = connected_components(salted.join(crowded, ["bucket", "salt"]).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    return settle(close.union(_link_clusters(clusters.join(sets, "node"), percent)))
 
 
 def _nulls_last(doc_id: str) -> Column:

@@ -283,3 +283,32 @@ def test_empty_tables(spark):
     assert page_templates.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty, labels)).count() == 0
+
+
+def test_clusters_of_near_copies_and_chains_equal_brute_force(spark, monkeypatch):
+    """Made-up texts that drift apart word by word, so that no text is similar to all others."""
+    monkeypatch.setattr(ngram_join, "LISTED_SETS", 4)
+    monkeypatch.setattr(ngram_join, "HUB_SETS", 3)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    rows, rng = [], random.Random(12)
+    for start in (70, 71):
+        text = passage(start, 150)
+        for step in range(60):
+            rows.append(" ".join(text))
+            if start == 70 or step % 7 == 0:
+                text[rng.randrange(150)] = rng.choice(WORDS)
+            if step % 20 == 19:
+                text = text[:100] + passage(start + step, 50)
+    sets = [grams(t, 4) for t in rows]
+    label = list(range(len(rows)))
+    for _ in rows:
+        before = label.copy()
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                    label[i] = label[j] = min(label[i], label[j])
+        if before == label:
+            break
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 4, 85).collect()}
+    assert got == dict(enumerate(label)) and 2 < len(set(label)) < 60
