@@ -203,8 +203,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edited_share: fl
 
     Case and punctuation don't matter. An item occurs where at most ``edited_share`` of its
     words must be inserted, deleted or replaced. Returns per document and item its closest
-    occurrence: ``doc_id``, ``item_id``, ``edits``, ``item_words``, ``first_word`` and
-    ``end_word`` in the document. Null, empty and wordless items and texts match nothing. Items
+    occurrence (the first found of equally close ones): ``doc_id``, ``item_id``, ``edits``,
+    ``item_words``, ``first_word`` and ``end_word`` in the document. Texts of any length are searched
+    whole, and repeated rows each. Null, empty and wordless items and texts match nothing. Items
     with the same text are all reported. Empty tables give an empty result.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
@@ -230,12 +231,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop every document that holds a benchmark item.
+def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
+    """Drop every document that holds a benchmark item of at least ``least_words`` words.
 
-    Documents are told apart by their text, so ids may be null or repeated.
+    An item of one word, such as a bare answer, is found in every text with that word; raise
+    ``least_words`` for a benchmark with such items. Documents are told apart by their text, so ids
+    may be null or repeated, and repeated rows go or stay together. Documents with a null or empty
+    text stay. All columns keep their names and values. Empty tables drop nothing.
     """
     text_hash = F.xxhash64("text")
-    leaks = find_benchmark_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark)
+    leaks = find_benchmark_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark).where(F.col("item_words") >= least_words)
     leaks = leaks.select(F.col("doc_id").alias("__text_hash")).distinct()
-    return docs.withColumn("__text_hash", text_hash).join(leaks, "__text_hash", "left_anti").select(docs.columns)
+    return docs.withColumn("__text_hash", text_hash).join(leaks, "__text_hash", "left_anti").drop("__text_hash")

@@ -234,11 +234,14 @@ def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS, leas
     known = _known_units(docs.where("doc_id is not null").select("doc_id", "text"), line_words, least_words)
     known = known.select(F.col("doc_id").alias("__id"), F.col("digests").alias("__digests"))
     others = [f for f in docs.schema.fields if f.name not in ("text", "removed")]
-    joined = docs.select(*(f"`{f.name}`" for f in others), "text").join(known, F.col("doc_id") == F.col("__id"), "left")
+    names = [f"_{i}" for i in range(len(others))]  # names may hold dots
+    plain = docs.select(*(F.col(f"`{f.name}`").alias(name) for f, name in zip(others, names, strict=True)), "text", F.col("doc_id").alias("__doc_id"))
+    joined = plain.join(known, F.col("__doc_id") == F.col("__id"), "left").drop("__doc_id", "__id")
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    schema = T.StructType([*others, T.StructField("text", T.StringType()), T.StructField("removed", span)])
-    arrow = pa.schema([*((f.name, pa.null()) for f in others), ("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-    return joined.drop("__id").mapInArrow(_remove_task(len(others), len(others) + 1, line_words, least_words, arrow), schema)
+    schema = T.StructType([*(T.StructField(name, f.dataType) for f, name in zip(others, names, strict=True)), T.StructField("text", T.StringType()), T.StructField("removed", span)])
+    arrow = pa.schema([*((name, pa.null()) for name in names), ("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+    cleaned = joined.mapInArrow(_remove_task(len(others), len(others) + 1, line_words, least_words, arrow), schema)
+    return cleaned.toDF(*(f.name for f in others), "text", "removed")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

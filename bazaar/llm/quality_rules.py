@@ -189,7 +189,8 @@ def filter_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
             for first, end, data, offsets in text_slices(batch.column(place)):
                 yield batch.slice(first, end - first).filter(pa.array(cascade(TextBatch(data, offsets), ordered)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    plain = docs.toDF(*(f"_{i}" for i in range(len(docs.columns))))  # names may hold dots
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
 
 
 def measure_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

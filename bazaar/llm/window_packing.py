@@ -126,7 +126,9 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, tokenizer_dir: str | N
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens`` (ids of the document
     with the closing 0), ``sequence_id`` and ``offset`` (its place in the window, without
     gaps). Each id is in exactly one piece. Null and empty texts give the closing 0 alone;
-    repeated rows are packed each; a null ``doc_id`` stays null; an empty table gives no rows.
+    repeated rows are packed each; a null ``doc_id`` stays null; an empty table gives no rows. Texts
+    of any length are cut into windows. Among choices that fill a window equally, one with longer
+    pieces wins.
     """
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         _pack_task(read_ranks(tokenizer_dir), window), PIECES
@@ -139,7 +141,10 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_stage(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` and describe each piece by the checksum of its ids."""
+    """Pack ``docs`` and describe each piece by the checksum of its ids.
+
+    Odd rows are treated as in :func:`pack_documents`; only ``doc_id`` and ``text`` are read.
+    """
     return pack_documents(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
