@@ -2,6 +2,10 @@
 
 Each stage reads what its predecessor kept, as Parquet on the shared work folder, so a lost
 executor or a failed stage repeats one stage at most.
+
+Every stage takes tables with null ids and texts, empty and very long texts, repeated rows and ids,
+extra columns of any name, and no rows at all. All but the last return the columns they were given.
+Documents without a text are rejected by the first stage; of repeated rows the second keeps one.
 """
 
 from __future__ import annotations
