@@ -23,15 +23,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_table, store
+from bazaar.llm.token_ids import TextEncoder, read_ranks
 from bazaar.llm.words import SPACES, SlotIndex, hash_ranges, text_slices
 
-BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
 RANGE_BYTES = 1 << 16
@@ -40,12 +39,23 @@ RANGE_BYTES = 1 << 16
 FAN_IN = 16
 """Neighbouring fragments that one step of the tree composes."""
 
-CACHED_STRETCHES = 1 << 19
+JOINED_STRETCHES = 200
+"""New stretches that one call of each tokenizer encodes."""
+
+CACHED_STRETCHES = 1 << 18
 FREQUENT_PAIRS = 1 << 17
 """Most frequent id pairs whose counts every task holds; the others are joined."""
 
-IDS = ("a_ids", "b_ids", "group_a", "group_b")
-LISTS = ", ".join(f"{c} array<int>" for c in IDS)
+PARTS = {"a_ids": "<u2", "b_ids": "<u2", "a_ends": "?", "b_ends": "?"}
+"""What describes an aligned text, each as one binary value: ids, and one bit for every token that
+says whether it ends a group."""
+
+TOKENS = ", ".join(f"{c} binary" for c in PARTS)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """One of :data:`PARTS` as it is stored."""
+    return (np.packbits(values) if values.dtype == bool else values).tobytes()
 
 
 def space_cuts(data: np.ndarray) -> np.ndarray:
@@ -64,77 +74,97 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class Pool:
-    """Lists of numbers by slot, gathered for many slots at once."""
+    """Runs of values by slot, gathered for many slots at once."""
 
-    def __init__(self) -> None:
-        self.values, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def __init__(self, kind: str) -> None:
+        self.values, self.starts, self.lengths = np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def add(self, lists: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Append one run for each of the next slots."""
         self.starts = np.concatenate([self.starts, self.values.size + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.values = np.concatenate([self.values, np.fromiter((v for one in lists for v in one), np.int32, int(lengths.sum()))])
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
 
     def gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists of ``slots`` one after another, and where each begins."""
+        """The runs of ``slots`` one after another, and where each begins."""
         sizes = self.lengths[slots]
         begin = np.concatenate([[0], np.cumsum(sizes)])
         return self.values[np.repeat(self.starts[slots] - begin[:-1], sizes) + np.arange(begin[-1])], begin
 
 
 @lru_cache(maxsize=2)
-def _tokenizers(byte_file: str, piece_file: bytes):
+def _tokenizers(ranks: bytes, piece_file: bytes):
+    """Both tokenizers, each with the bytes and the number of bytes of every token."""
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
 
-    a, b = Tokenizer.from_str(byte_file), SentencePieceProcessor(model_proto=piece_file)
-    a.encode_special_tokens = True
-    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the vocabulary writes as themselves
-    shown = {chr(c): c for c in printed} | {chr(256 + i): c for i, c in enumerate(sorted({*range(256)} - {*printed}))}
-    a_bytes = {i: bytes(shown[c] for c in token) for token, i in a.get_vocab(with_added_tokens=False).items() if all(c in shown for c in token)}
+    a, b = TextEncoder(ranks).encoding, SentencePieceProcessor(model_proto=piece_file)
+    a_bytes = [a.decode_single_token_bytes(i) for i in range(a.max_token_value)]
     pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-    return a, b, a_bytes, b_bytes
+    if max(len(a_bytes), len(b_bytes)) > 1 << 16:
+        raise ValueError("token ids do not fit in 16 bits")
+    return a, b, *((t, np.fromiter(map(len, t), np.int64, len(t))) for t in (a_bytes, b_bytes))
 
 
 class PairAligner:
     """Aligns stretches of text that begin with a space, remembering those it has seen."""
 
-    def __init__(self, byte_file: str, piece_file: bytes):
-        self.a, self.b, self.a_bytes, self.b_bytes = _tokenizers(byte_file, piece_file)
+    def __init__(self, ranks: bytes, piece_file: bytes):
+        self.a, self.b, *self.tokens = _tokenizers(ranks, piece_file)
         self._forget()
 
     def _forget(self) -> None:
-        self.index, self.pools, self.equal = SlotIndex(), [Pool() for _ in IDS], np.zeros(0, bool)
+        self.index, self.pools, self.equal = SlotIndex(), [Pool(kind) for kind in PARTS.values()], np.zeros(0, bool)
 
-    def groups(self, stretch: bytes) -> tuple[list[int], ...] | None:
-        """A ids, B ids and the tokens of each in every group; None if the bytes of the tokens differ."""
-        text = stretch.decode()
-        a = self.a.encode(text, add_special_tokens=False).ids
+    def _encode(self, stretches: list[bytes]) -> tuple[list[int], list[int]] | None:
+        """Ids of stretches that may stand one after another; None if the tokens' bytes differ."""
+        joined = b"".join(stretches)
+        text = joined.decode()
+        a = self.a.encode_ordinary(text)
         b = self.b.encode(text[1:]) if len(text) > 1 else [self.b.piece_to_id("▁")]  # it puts a space in front itself
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != stretch or b"".join(b_parts) != stretch:
-            return None
-        group_a, group_b, i, j = [], [], 0, 0
-        while i < len(a):
-            first_a, first_b = i, j
-            end_a, end_b = len(a_parts[i]), len(b_parts[j])
-            while end_a != end_b:
-                if end_a < end_b:
-                    i += 1
-                    end_a += len(a_parts[i])
-                else:
-                    j += 1
-                    end_b += len(b_parts[j])
-            i, j = i + 1, j + 1
-            group_a.append(i - first_a)
-            group_b.append(j - first_b)
-        return a, b, group_a, group_b
+        same = all(b"".join(map(known.__getitem__, ids)) == joined for ids, (known, _) in zip((a, b), self.tokens, strict=True))
+        return (a, b) if same else None
+
+    def _learn(self, stretches: list[bytes]) -> None:
+        """Align new stretches. Those that end in white space are encoded alone."""
+        runs: list[list[int]] = [[]]
+        for i, stretch in enumerate(stretches):
+            if stretch[-1] < 33 or stretch[-1] > 127 and stretch.decode()[-1].isspace():
+                runs += [[i], []]
+            elif len(runs[-1]) == JOINED_STRETCHES:
+                runs.append([i])
+            else:
+                runs[-1].append(i)
+        equal, order, ids = np.ones(len(stretches), bool), [], ([], [])
+        while runs:
+            run = runs.pop()
+            found = self._encode([stretches[i] for i in run]) if run else ([], [])
+            if found:
+                order += run
+                ids[0].extend(found[0])
+                ids[1].extend(found[1])
+            elif len(run) > 1:
+                runs += [run[: len(run) // 2], run[len(run) // 2 :]]
+            else:
+                equal[run] = False
+        ends = np.cumsum([len(stretches[i]) for i in order], dtype=np.int64)
+        sides = [np.array(side, np.int64) for side in ids]
+        closes = [np.cumsum(sizes[side]) for side, (_, sizes) in zip(sides, self.tokens, strict=True)]
+        marks = [np.isin(x, y, assume_unique=True) for x, y in (closes, closes[::-1])]
+        place = np.argsort(np.array(order, np.int64))
+        for i, (pool, values) in enumerate(zip(self.pools, [*sides, *marks], strict=True)):
+            cut = np.searchsorted(closes[i % 2], ends, "right")
+            lengths = np.zeros(len(stretches), np.int64)
+            lengths[order] = np.diff(cut, prepend=0)
+            learned = Pool(pool.values.dtype)
+            learned.add(values, np.diff(cut, prepend=0))
+            pool.add(learned.gather(place)[0], lengths)
+        self.equal = np.concatenate([self.equal, equal])
 
     def align(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """For every text of a slice the four lists of :data:`IDS`, and whether its bytes were kept.
+        """For every text of a slice the four :data:`PARTS`, and whether its bytes were kept.
 
-        Each list comes as all values and the place where each text's begin.
+        Each part comes as all values and the place where each text's begin.
         """
         if len(self.index) > CACHED_STRETCHES:
             self._forget()
@@ -142,10 +172,7 @@ class PairAligner:
         ends = np.append(starts[1:], data.size)[: starts.size]
         slots, new = self.index.place(hash_ranges(data, starts, ends))
         raw = data.tobytes()
-        found = [self.groups(raw[a:b]) for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
-        self.equal = np.concatenate([self.equal, np.fromiter((f is not None for f in found), bool, len(found))])
-        for pool, lists in zip(self.pools, zip(*(f or ([], [], [], []) for f in found), strict=True) if found else [[]] * 4, strict=True):
-            pool.add(list(lists))
+        self._learn([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
         text = np.searchsorted(starts, offsets)
         differ = np.concatenate([[0], np.cumsum(~self.equal[slots])])
         gathered = [pool.gather(slots) for pool in self.pools]
@@ -167,7 +194,7 @@ class Fragments:
     """Makes and composes fragments with one aligner."""
 
     aligner: PairAligner
-    empty: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, np.int32)] * 4)
+    empty: list[np.ndarray] = field(default_factory=lambda: [np.zeros(0, kind) for kind in PARTS.values()])
 
     def _close(self, stretch: bytes) -> tuple[list[np.ndarray], bool]:
         if not stretch:
@@ -211,51 +238,55 @@ class Fragments:
         return [np.concatenate(lists) for lists in zip(first, whole.closed or self.empty, last, strict=True)]
 
 
-def _align_task(files: tuple[str, bytes], range_bytes: int) -> Callable:
+def _align_task(files: tuple[bytes, bytes], range_bytes: int) -> Callable:
     """Aligns short texts, and cuts long ones into byte ranges."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = PairAligner(*files), TaskContext.get().partitionId() << 33
         for batch in batches:
-            spaced = pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(batch.column(1), ""), "")
-            for first, end, data, offsets in text_slices(spaced):
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(offsets.size)
                 lengths = np.diff(offsets)
                 short = (lengths > 1) & (lengths <= range_bytes)
                 kept = np.flatnonzero(np.repeat(short, lengths))
-                lists, equal = aligner.align(data[kept], np.concatenate([[0], np.cumsum(np.where(short, lengths, 0))]))
+                found, equal = aligner.align(data[kept], np.concatenate([[0], np.cumsum(np.where(short, lengths, 0))]))
                 n = end - first
                 columns = [pa.array(row + np.arange(n)), batch.column(0)[first:end], pa.array(np.zeros(n, np.int64)), pa.nulls(n, pa.binary())]
-                for values, begin in lists:
-                    sizes = np.where(equal, np.diff(begin), 0)
-                    held = values[np.repeat(equal, np.diff(begin))]
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(held)))
-                whole = pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "part", "range", *IDS])
+                for values, begin in found:
+                    cells = [pack(values[a:b]) if e else b"" for a, b, e in zip(begin[:-1].tolist(), begin[1:].tolist(), equal.tolist(), strict=True)]
+                    columns.append(pa.array(cells, pa.binary()))
+                whole = pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "part", "range", *PARTS])
                 yield whole.filter(pa.array(lengths <= range_bytes))
                 long = [(i, at) for i in np.flatnonzero(lengths > range_bytes).tolist() for at in range(0, int(lengths[i]), range_bytes)]
                 for i, at in long:
                     cut = data[offsets[i] + at : min(offsets[i] + at + range_bytes, offsets[i + 1])].tobytes()
                     cells = [pa.array([row + i]), batch.column(0)[first + i : first + i + 1], pa.array([at // range_bytes]), pa.array([cut], pa.binary())]
-                    yield pa.RecordBatch.from_arrays([*cells, *[pa.nulls(1, pa.list_(pa.int32()))] * 4], whole.schema.names)
+                    yield pa.RecordBatch.from_arrays([*cells, *[pa.nulls(1, pa.binary())] * 4], whole.schema.names)
                 row += n
 
     return align
 
 
-FRAGMENT = f"row long, doc_id long, part long, prefix binary, closed boolean, suffix binary, equal boolean, {LISTS}"
+FRAGMENT = f"row long, doc_id long, part long, prefix binary, closed boolean, suffix binary, equal boolean, {TOKENS}"
 
 
 def _fragment_row(row: int, doc_id: int | None, part: int, made: Fragment) -> dict:
-    lists = dict(zip(IDS, made.closed or [None] * 4, strict=True))
-    return {"row": row, "doc_id": doc_id, "part": part, "prefix": made.prefix, "closed": made.closed is not None, "suffix": made.suffix, "equal": made.equal} | lists
+    parts = {c: made.closed and pack(made.closed[i]) for i, c in enumerate(PARTS)}
+    return {"row": row, "doc_id": doc_id, "part": part, "prefix": made.prefix, "closed": made.closed is not None, "suffix": made.suffix, "equal": made.equal} | parts
+
+
+def _unpack(cells: list[bytes]) -> list[np.ndarray]:
+    ids = [np.frombuffer(cell, "<u2") for cell in cells[:2]]
+    return ids + [np.unpackbits(np.frombuffer(cell, np.uint8), count=side.size).astype(bool) for cell, side in zip(cells[2:], ids, strict=True)]
 
 
 _FRAGMENT_ARROW = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("prefix", pa.binary()), ("closed", pa.bool_()), ("suffix", pa.binary()), ("equal", pa.bool_())]
-    + [(c, pa.list_(pa.int32())) for c in IDS]
+    + [(c, pa.binary()) for c in PARTS]
 )
 
 
-def _read_ranges(files: tuple[str, bytes]) -> Callable:
+def _read_ranges(files: tuple[bytes, bytes]) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments = Fragments(PairAligner(*files))
         for batch in batches:
@@ -266,13 +297,13 @@ def _read_ranges(files: tuple[str, bytes]) -> Callable:
     return read
 
 
-def _compose_ranges(files: tuple[str, bytes], last: bool) -> Callable:
+def _compose_ranges(files: tuple[bytes, bytes], last: bool) -> Callable:
     def compose(table: pa.Table) -> pa.Table:
         fragments, parts = Fragments(PairAligner(*files)), []
         table = table.sort_by("part").combine_chunks()
         for i in range(table.num_rows):
             cell = {c: table.column(c)[i] for c in table.column_names}
-            closed = [cell[c].values.to_numpy() for c in IDS] if cell["closed"].as_py() else None
+            closed = _unpack([cell[c].as_py() for c in PARTS]) if cell["closed"].as_py() else None
             parts.append(Fragment(cell["prefix"].as_py(), closed, cell["suffix"].as_py(), cell["equal"].as_py()))
         whole = fragments.compose(parts)
         if last:
@@ -287,17 +318,17 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, range_bytes:
     """Token ids of both tokenizers for every text, cut into the smallest groups of equal bytes.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns one row per input
-    row: ``row`` (a number of its own), ``doc_id``, ``a_ids``, ``b_ids``, ``group_a`` and
-    ``group_b``, the number of A and B tokens in each group. Special tokens written in a text are
-    plain text. All lists are empty for null and empty texts and for texts that a tokenizer
-    changes, such as those with U+2581. Texts of any length are aligned whole. Repeated rows and
-    ids stay rows of their own, and an empty table gives an empty result.
+    row: ``row`` (a number of its own), ``doc_id``, ``a_ids`` and ``b_ids`` (little-endian unsigned
+    16-bit ids), and ``a_ends`` and ``b_ends``, a bit for each token that is 1 where a group ends.
+    Special tokens written in a text are plain text. All four are empty for null and empty texts
+    and for texts that a tokenizer changes, such as those with U+2581. Texts of any length are
+    aligned whole. Repeated rows and ids stay rows of their own, and an empty table gives an empty
+    result.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, BYTE_FILE), encoding="utf-8") as a, open(os.path.join(folder, PIECE_FILE), "rb") as b:
-        files = a.read(), b.read()
-    first = store(docs.select("doc_id", "text").mapInArrow(_align_task(files, range_bytes), f"row long, doc_id long, part long, range binary, {LISTS}"), "aligned-texts")
-    short, ranges = first.where("range is null").select("row", "doc_id", *IDS), first.where("range is not null")
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as f:
+        files = read_ranks(tokenizer_dir), f.read()
+    first = store(docs.select("doc_id", "text").mapInArrow(_align_task(files, range_bytes), f"row long, doc_id long, part long, range binary, {TOKENS}"), "aligned-texts")
+    short, ranges = first.where("range is null").select("row", "doc_id", *PARTS), first.where("range is not null")
     parts = (ranges.agg(F.max("part")).first()[0] or 0) + 1
     if parts == 1:
         return short
@@ -306,33 +337,30 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, range_bytes:
         parts = -(-parts // FAN_IN)
         step = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(_compose_ranges(files, parts == 1), FRAGMENT)
         fragments = store(step, "text-fragments")
-    return short.union(fragments.select("row", "doc_id", *IDS))
+    return short.union(fragments.select("row", "doc_id", *PARTS))
 
 
-def _row_slices(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
-    """Cut aligned rows into runs of about ``most`` tokens: rows, values and bounds of the four lists."""
-    lists = [batch.column(batch.schema.get_field_index(c)) for c in IDS]
-    begin = np.concatenate([[0], np.cumsum(lists[0].value_lengths().to_numpy())])
-    row = 0
-    while row < batch.num_rows:
-        end = max(row + 1, int(np.searchsorted(begin, begin[row] + most, "right")) - 1)
-        held = [column[row:end] for column in lists]
-        yield batch[row:end], [h.flatten().to_numpy() for h in held], [np.concatenate([[0], np.cumsum(h.value_lengths().to_numpy())]) for h in held]
-        row = end
+def _row_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[np.ndarray]]]:
+    """Cut aligned rows into runs of bounded size: rows, the values of :data:`PARTS`, and their bounds."""
+    columns = [batch.column(batch.schema.get_field_index(c)) for c in PARTS]
+    for first, end, *_ in text_slices(columns[0]):
+        texts = [_unpack(cells) for cells in zip(*(column[first:end].to_pylist() for column in columns), strict=True)]
+        sides = list(zip(*texts, strict=True))
+        yield batch[first:end], [np.concatenate(side) for side in sides], [np.cumsum([0, *map(len, side)]) for side in sides]
 
 
 def _links(values: list[np.ndarray]) -> np.ndarray:
     """The A and B id that end each group, as one number."""
-    a, b = (ids[np.cumsum(sizes) - 1].astype(np.int64) for ids, sizes in zip(values[:2], values[2:], strict=True))
-    return a << 32 | b
+    a, b, a_ends, b_ends = values
+    return a[a_ends].astype(np.int64) << 32 | b[b_ends]
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(_links(values), return_counts=True) for _, values, _ in _row_slices(batch)]
         if found:
-            pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([c for _, c in found]), pairs.size).astype(np.int64)
+            pairs, place = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in found]), pairs.size).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pairs, n], ["pair", "n"])
 
 
@@ -340,7 +368,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """How often the corpus links each pair of ids: ``pair`` (A id * 2**32 + B id), ``n``, and
     ``best``, whether no other pair of its B id has a higher count. A link joins the two tokens
     that end a group together."""
-    counted = aligned.select(*IDS).mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = aligned.select(*PARTS).mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     highest = F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))))
     return store(counted.withColumn("best", F.col("n") == highest), "link-counts")
 
@@ -352,13 +380,11 @@ def _written(n: int) -> list[bytes]:
 
 def written_groups(values: list[np.ndarray], bounds: list[np.ndarray]) -> Iterator[bytes]:
     """Each text's groups like ``a1,a2|b1;a3|b2,b3``, in decimal ids."""
-    a, b, group_a, group_b = values
+    a, b, a_ends, b_ends = values
     codes = np.empty(a.size + b.size, np.int64)
-    ends_a, ends_b = np.cumsum(group_a), np.cumsum(group_b)
-    marks_a, marks_b = np.zeros(a.size, np.int64), np.zeros(b.size, np.int64)
-    marks_a[ends_a - 1], marks_b[ends_b - 1] = 1, 2
-    codes[np.arange(a.size) + np.repeat(ends_b - group_b, group_a)] = 3 * a.astype(np.int64) + marks_a
-    codes[np.arange(b.size) + np.repeat(ends_a, group_b)] = 3 * b.astype(np.int64) + marks_b
+    before_a, before_b = (np.concatenate([[0], np.flatnonzero(ends) + 1]) for ends in (a_ends, b_ends))
+    codes[np.arange(a.size) + before_b[np.cumsum(a_ends) - a_ends]] = 3 * a.astype(np.int64) + a_ends
+    codes[np.arange(b.size) + before_a[np.cumsum(b_ends) - b_ends + 1]] = 3 * b.astype(np.int64) + 2 * b_ends
     table = _written(1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length())
     ends = (bounds[0] + bounds[1]).tolist()
     for begin, end in zip(ends[:-1], ends[1:], strict=True):
@@ -374,7 +400,7 @@ def _summarise(known: np.ndarray, counts: np.ndarray, best: np.ndarray) -> Calla
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, values, bounds in _row_slices(batch):
-                links, text = _links(values), np.repeat(np.arange(rows.num_rows), np.diff(bounds[2]))
+                links, text = _links(values), np.repeat(np.arange(rows.num_rows), np.diff(bounds[0]))[values[2]]
                 at = np.minimum(np.searchsorted(known, links), known.size - 1)
                 held = known[at] == links if known.size else np.zeros(links.size, bool)
                 sums = [np.bincount(text[held], w[at[held]], rows.num_rows).astype(np.int64) if known.size else np.zeros(rows.num_rows, np.int64) for w in (best, counts)]
@@ -383,7 +409,7 @@ def _summarise(known: np.ndarray, counts: np.ndarray, best: np.ndarray) -> Calla
                 new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1]))[: pairs.size])
                 ends = pa.array(np.searchsorted(owner[new], np.arange(rows.num_rows + 1)), pa.int32())
                 digests = [hashlib.sha256(w).hexdigest() if w else "" for w in written_groups(values, bounds)]
-                sizes = [np.diff(bounds[i]).astype(np.int64) for i in (0, 1, 2)]
+                sizes = [np.diff(bounds[0]), np.diff(bounds[1]), np.bincount(text, minlength=rows.num_rows)]
                 lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (pairs[new], np.diff(np.append(new, pairs.size)))]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), *map(pa.array, [*sizes, *sums, digests]), *lists], [c.split()[0] for c in SUMMARY.split(", ")]
@@ -400,10 +426,12 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
     every task, and only links of rarer pairs are joined, so no pair gathers many rows.
     """
     counts = link_counts(aligned)
-    top = counts.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
+    sizes = counts.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()  # 63 rows at most
+    held = [s.digits for s in sizes if sum(t["count"] for t in sizes if t.digits >= s.digits) <= FREQUENT_PAIRS]
+    top = counts.where(F.length(F.bin("n")) >= min(held, default=64)).toArrow().sort_by("pair")
     known, n, best = (top.column(c).to_numpy() for c in ("pair", "n", "best"))
-    summary = aligned.select("row", "doc_id", *IDS).mapInArrow(_summarise(known, n, best), SUMMARY)
-    if known.size < FREQUENT_PAIRS:
+    summary = aligned.select("row", "doc_id", *PARTS).mapInArrow(_summarise(known, n, best), SUMMARY)
+    if len(held) == len(sizes):
         return summary.drop("pairs", "times")
     summary = store(summary, "alignment-summaries")
     rare = summary.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
