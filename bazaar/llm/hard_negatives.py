@@ -38,7 +38,7 @@ PAGE_ZONES = 1 << 16
 STEP_ANCHORS = 1 << 11
 CURVE_BITS = 3
 CURVE_SAMPLE = 10_000
-"""Rows that set the middle and spread of each dimension for the curve; never the result."""
+"""About how many rows set the middle and spread of each dimension for the curve; they never change the result."""
 
 POINT = "id long, label long, anchor boolean, key binary, vector binary"
 BLOCK = "block long, label long, n int, ids binary, anchors binary, vectors binary, low binary, high binary"
@@ -143,8 +143,9 @@ def vector_blocks(rows: DataFrame, is_anchor: Column, scale: int) -> tuple[DataF
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
     usable = rows.where(F.col("label").isNotNull() & F.col("embedding").isNotNull() & finite)
     usable = usable.select("vec_id", F.col("label").cast("long").alias("label"), F.coalesce(is_anchor, F.lit(False)).alias("anchor"), F.col("embedding").cast("array<double>"))
-    dimensions = max(usable.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CURVE_SAMPLE).select("embedding").collect()
+    n, dimensions = usable.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n // CURVE_SAMPLE))) == 0
+    sample = usable.where(chosen).select("embedding").limit(2 * CURVE_SAMPLE).collect()
     known = np.zeros((max(1, len(sample)), dimensions))
     for row, (vector,) in zip(known, sample, strict=False):
         row[: len(vector)] = vector
