@@ -208,11 +208,12 @@ def _known_units(texts: DataFrame, line_words: int, least_words: int) -> DataFra
     """(doc_id, digests): the units of each document that one with a smaller id has.
 
     A digest is reduced to its smallest id before that is joined back, so no row or task gathers
-    the documents of a common line; Spark splits its rows in the join.
+    the documents of a common line; Spark splits its rows in the join. Units are listed twice rather
+    than stored, as they take almost as much space as the texts.
     """
     listed = "digest long, doc_id long"
     repeated = _anchor_filter(texts.mapInArrow(_list_anchors(least_words), listed))
-    units = store(texts.mapInArrow(_list_units(line_words, least_words, repeated), listed), "text-units")
+    units = texts.mapInArrow(_list_units(line_words, least_words, repeated), listed)
     firsts = units.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     later = units.join(firsts, "digest").where("doc_id > first_id")
     return later.groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
