@@ -18,7 +18,7 @@ from bazaar.functions.workspace import matching_files
 def committed(spark: SparkSession, table: str) -> dict[str, str]:
     """Label and folder of every committed version, in the order of labels."""
     marks = matching_files(spark, f"{table.rstrip('/')}/version=*/attempt=*/_SUCCESS")
-    return {path.split("/version=")[-1].split("/")[0]: path.rsplit("/", 1)[0] for path, _ in marks}
+    return {path.split("/version=")[-1].split("/")[0]: path.rsplit("/", 1)[0] for path, *_ in marks}
 
 
 def publish(df: DataFrame, table: str, label: str | None = None) -> DataFrame:

@@ -57,8 +57,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def matching_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
-    """Full address and size of every path that matches a glob, on any file system Spark reads."""
+def matching_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Full address, size and modification time of every path that matches a glob, on any file system Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted((str(s.getPath()), s.getLen()) for s in system.globStatus(path) or [])
+    return sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in system.globStatus(path) or [])

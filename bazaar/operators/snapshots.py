@@ -92,7 +92,7 @@ def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | No
     committed = matching_files(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
     if not committed:
         return 0, None
-    newest = max(int(path.split("version=")[-1].split("/")[0]) for path, _ in committed)
+    newest = max(int(path.split("version=")[-1].split("/")[0]) for path, *_ in committed)
     path = f"{table.rstrip('/')}/version={newest}"
     return newest, spark.read.schema(ORDER_UPDATES).parquet(path)
 

@@ -48,9 +48,9 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def default_batch_id(spark: SparkSession, source: str) -> str:
-    """A stable id for a batch of raw files: a digest of their full addresses and sizes.
+    """A stable id for a batch of raw files: a digest of their addresses, sizes and times.
 
-    It doesn't depend on the working folder, and new files make a new batch.
+    It doesn't depend on the working folder, and new or replaced files make a new batch.
     """
     names = f"{{{','.join(TABLE_NAMES)}}}.parquet"
     files = matching_files(spark, f"{source}/{names}") + matching_files(spark, f"{source}/{names}/*")
