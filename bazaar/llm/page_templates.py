@@ -98,17 +98,21 @@ def names_aside(names: str, marks: frozenset[str]) -> bool:
 
 def _spared(found: list[tuple[list[tuple[str, tuple[int, ...]]], tuple[str, ...], bool]]) -> set[int]:
     """Elements named like asides that hold the page's only articles, or most of its text."""
-    sizes, articles, total = Counter(), set(), 0
+    held: dict[int, tuple[tuple[int, ...], int, bool]] = {}  # parts in the same elements share one tuple
+    total = 0
     for parts, _, is_article in found:
         for text, within in parts:
             size = len(text.strip())
+            if size and is_article and not within:
+                return set()
+            _, before, article = held.get(id(within), (within, 0, False))
+            held[id(within)] = within, before + size, article or bool(size and is_article)
             total += size
-            if size and is_article:
-                if not within:
-                    return set()
-                articles.update(within)
-            for element in within:
-                sizes[element] += size
+    sizes, articles = Counter(), set()
+    for within, size, article in held.values():
+        articles.update(within if article else ())
+        for element in within:
+            sizes[element] += size
     return {e for e, size in sizes.items() if 2 * size > total or e in articles}
 
 
@@ -226,7 +230,8 @@ def page_blocks(html: str) -> list[Block]:
         parts.append((html[at:], tree.within))
     end_block()
     spared = _spared(found)
-    texts = ("".join(text for text, around in parts if spared.issuperset(around)) for parts, *_ in found)
+    shown = {id(around): spared.issuperset(around) for around in {id(w): w for parts, *_ in found for _, w in parts}.values()}
+    texts = ("".join(text for text, around in parts if shown[id(around)]) for parts, *_ in found)
     return [Block(text, inside) for raw, (_, inside, _) in zip(texts, found, strict=True) if (text := " ".join(unescape(raw).split()))]
 
 
