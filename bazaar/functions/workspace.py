@@ -57,6 +57,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, in one step where the storage can; fails if ``target`` exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    new.getFileSystem(conf).mkdirs(new.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf).rename(old, new, options)
+
+
 def matching_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
     """Full address, size and modification time of every path that matches a glob, on any file system Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -9,9 +9,9 @@ correction replaces the row that it corrects, and batches merged in any order gi
 table. The choice is an aggregate (``max``) rather than a window, so an order with very many
 rows is reduced inside each task before the shuffle.
 
-Tables are versioned folders ``<table>/version=<n>``; a merge reads the latest version
-and writes the next one, so readers never see a half-written table and a failed merge
-leaves the previous version intact: a version counts once its write was committed.
+A merge reads the latest version of the stored table and writes the next one
+(:mod:`bazaar.functions.versions`), so readers never see a half-written table and a failed merge
+leaves the previous version intact.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.workspace import matching_files
+from bazaar.functions import versions
 from bazaar.sources.schema import ORDER_UPDATES, SCHEMAS
 
 # The step that an order has reached once a milestone time is known.
@@ -87,21 +87,7 @@ def merge_order_snapshots(current: DataFrame | None, updates: DataFrame) -> Data
     return best.select(*[F.col(f"row.{c}").alias(c) for c in ORDER_UPDATES.fieldNames()])
 
 
-def latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    """The highest committed version number of a versioned table and its rows."""
-    committed = matching_files(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
-    if not committed:
-        return 0, None
-    newest = max(int(path.split("version=")[-1].split("/")[0]) for path, *_ in committed)
-    path = f"{table.rstrip('/')}/version={newest}"
-    return newest, spark.read.schema(ORDER_UPDATES).parquet(path)
-
-
 def merge_into(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the versioned current-orders table at ``table`` and return
     the new version's rows."""
-    version, current = latest_version(spark, table)
-    merged = merge_order_snapshots(current, updates)
-    path = f"{table.rstrip('/')}/version={version + 1}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(ORDER_UPDATES).parquet(path)
+    return versions.publish(merge_order_snapshots(versions.current(spark, table, ORDER_UPDATES), updates), table)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.functions import versions
 from bazaar.functions.workspace import job_folder
 from bazaar.operators import customers, payments, products, quality, trends
 from bazaar.sources.catalog import (
@@ -79,17 +80,24 @@ def marketplace_report(
     spark: SparkSession, source: str, location: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Create the tables, load the batch once, run the nineteen analyses over the loaded
-    tables and write each result in full to ``<location>/results/<analysis>``.
+    tables and write each result in full as a new version of ``<location>/results/<analysis>``.
 
     Returns ``analysis_name`` and ``rows_written`` (counted from the written output).
-    Rerunning the same batch loads nothing twice and replaces every output.
+    Rerunning the same batch loads nothing twice and replaces every output for
+    :func:`read_result`; the files of earlier versions stay.
     """
     location = location or job_folder(spark, "marketplace_report")
     load_job(spark, source, location, batch_id)
     tables = loaded_tables(spark, f"{location}/tables")
     written = []
     for name, analysis in REPORT_ANALYSES.items():
-        path = f"{location}/results/{name}"
-        analysis(tables).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        written.append((name, versions.publish(analysis(tables), f"{location}/results/{name}").count()))
     return spark.createDataFrame(written, "analysis_name string, rows_written bigint")
+
+
+def read_result(spark: SparkSession, location: str, analysis: str) -> DataFrame:
+    """One analysis as the last report under ``location`` wrote it."""
+    found = versions.committed(spark, f"{location}/results/{analysis}")
+    if not found:
+        raise ValueError(f"no report under {location} has written {analysis}")
+    return spark.read.parquet(found[max(found)])

@@ -1,11 +1,11 @@
 """Catalog tables and idempotent batch loads.
 
 Each marketplace table is an external Parquet table whose files live under
-``<location>/<table>/batch_id=<batch>/``. A batch of raw files is written into its own
-folder with an overwrite, so loading the same batch twice replaces it with the same rows
-instead of appending them again. A small ledger under ``<location>/_load_ledger`` records
-which (table, batch) pairs are complete, so a rerun reports 0 rows for them and skips the
-work. Tables are read with ``recursiveFileLookup``, so the batch folders add no column and
+``<location>/<table>/batch_id=<batch>/``. A batch of raw files is written to a new folder below
+``<location>/_staging`` and renamed to its place once it is complete, so a stopped load leaves no
+rows in the table and nothing that an earlier run wrote is replaced or deleted. The storage must
+rename folders in one step. A small ledger under ``<location>/_load_ledger`` records which
+(table, batch) pairs are complete, so a rerun reports 0 rows for them and skips the work. Tables are read with ``recursiveFileLookup``, so the batch folders add no column and
 the tables keep exactly the declared schema.
 
 The quarantine load writes rows that break the declared key and length rules to
@@ -16,6 +16,7 @@ rows to the table.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.functions.workspace import matching_files, materialize
+from bazaar.functions.workspace import matching_files, materialize, move_folder
 from bazaar.sources.schema import (
     PRIMARY_KEYS,
     SCHEMAS,
@@ -35,6 +36,7 @@ from bazaar.sources.schema import (
 from bazaar.sources.tables import Tables, read_table
 
 LEDGER = "_load_ledger"
+STAGING = "_staging"
 QUARANTINE = "_quarantine"
 
 LEDGER_SCHEMA = T.StructType(
@@ -109,14 +111,22 @@ def _done(spark: SparkSession, location: str, batch_id: str) -> set[str]:
 def _record(spark: SparkSession, location: str, table: str, batch_id: str, accepted: int, rejected: int) -> None:
     path = f"{location.rstrip('/')}/{LEDGER}/{table}/batch_id={batch_id}"
     spark.createDataFrame([(table, batch_id, accepted, rejected)], LEDGER_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
+        "append"
     ).parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str) -> int:
-    """Overwrite one batch folder and return the number of rows now in it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+def _write_batch(df: DataFrame, location: str, folder: str, batch_id: str) -> int:
+    """Add one batch to ``<location>/<folder>`` and return its number of rows.
+
+    A batch that is already in place, from a run that stopped before its ledger entry, is kept.
+    """
+    spark, root = df.sparkSession, location.rstrip("/")
+    path = f"{root}/{folder}/batch_id={batch_id}"
+    if not matching_files(spark, path):
+        staged = f"{root}/{STAGING}/{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        move_folder(spark, staged, path)
+    return spark.read.schema(df.schema).parquet(path).count()
 
 
 def check_readable(spark: SparkSession, source: str, table: str) -> None:
@@ -154,10 +164,7 @@ def load_marketplace_tables(
             report.append((table, 0))
             continue
         check_readable(spark, source, table)
-        rows = _write_batch(
-            read_table(spark, source, table),
-            f"{table_location(location, table)}/batch_id={batch}",
-        )
+        rows = _write_batch(read_table(spark, source, table), location, table, batch)
         _record(spark, location, table, batch, rows, 0)
         report.append((table, rows))
     if database:
@@ -209,14 +216,9 @@ def validate_and_quarantine_load(
         check_readable(spark, source, table)
         columns = SCHEMAS[table].fieldNames()
         checked = rejection_reasons(read_table(spark, source, table), table)
-        accepted = _write_batch(
-            checked.filter(F.col("reason").isNull()).select(*columns),
-            f"{table_location(location, table)}/batch_id={batch}",
-        )
-        rejected = _write_batch(
-            checked.filter(F.col("reason").isNotNull()).select(*columns, "reason"),
-            f"{location.rstrip('/')}/{QUARANTINE}/{table}/batch_id={batch}",
-        )
+        kept, broken = F.col("reason").isNull(), F.col("reason").isNotNull()
+        accepted = _write_batch(checked.filter(kept).select(*columns), location, table, batch)
+        rejected = _write_batch(checked.filter(broken).select(*columns, "reason"), location, f"{QUARANTINE}/{table}", batch)
         _record(spark, location, table, batch, accepted, rejected)
         report.append((table, accepted, rejected))
     return spark.createDataFrame(

@@ -8,15 +8,16 @@ is counted twice or lost.
 
 Aggregates run in ``update`` mode: the state holds one row per key (month, seller,
 category, ...), and each micro-batch writes only the keys it changed, with their new
-totals, to its own ``batch_id=N`` folder. Rewriting that folder is idempotent if a batch
-is replayed after a failure, and a batch's cost grows with its changes rather than with
-the number of keys. The current totals are the row from the highest batch per key.
+totals, to its own ``batch_id=N`` folder, so a batch's cost grows with its changes rather than
+with the number of keys. A batch that is replayed after a failure writes the same keys again, as
+a new attempt. The current totals are the row from the last attempt of the highest batch per key.
 Streaming order lines join the order table as a static side, reduced first to one row
 per order.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,12 +67,12 @@ def run_keyed_totals(
     totals: DataFrame, paths: StreamPaths, name: str, until_caught_up: bool = True
 ):
     """Run a streaming aggregate in update mode; micro-batch ``N`` writes the keys it
-    changed, with their new totals, to ``paths.output/batch_id=N``. With
+    changed, with their new totals, to ``paths.output/batch_id=N/attempt=<time>``. With
     ``until_caught_up`` it processes what is available and stops; otherwise it returns
     the running query."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        batch.write.parquet(f"{paths.output}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     writer = (
         totals.writeStream.queryName(name)
@@ -92,7 +93,7 @@ def current_totals(spark: SparkSession, output: str, keys: list[str], values: li
     return (
         spark.read.parquet(output)
         .groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+        .agg(F.max_by(F.struct(*values), F.struct("batch_id", "attempt")).alias("_latest"))
         .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
     )
 

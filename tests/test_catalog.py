@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from bazaar.plans import report
 from bazaar.sources.catalog import check_readable, default_batch_id, loaded_tables, read_quarantine
 from bazaar.sources.schema import PRIMARY_KEYS, TABLE_NAMES, string_columns, string_limit
 from bazaar.streaming.totals import streaming_order_status_counts
+from tests.helpers import normalized
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -89,6 +92,25 @@ def test_report_writes_every_analysis(spark, folder):
         assert first[name] == analysis(direct).count(), name
     again = {r.analysis_name: r.rows_written for r in report.marketplace_report(spark, folder, location).collect()}
     assert again == first
+    name = "monthly_revenue"
+    assert len(os.listdir(f"{location}/results/{name}")) == 2
+    stored = report.read_result(spark, location, name)
+    assert normalized(map(tuple, stored.collect())) == normalized(map(tuple, report.REPORT_ANALYSES[name](direct).collect()))
+    with pytest.raises(ValueError, match="has written unknown"):
+        report.read_result(spark, location, "unknown")
+
+
+@pytest.mark.parametrize("job", [report.load_job, report.quarantine_job])
+def test_a_load_stopped_before_its_ledger_entry_adds_nothing_twice(spark, sf0001, job):
+    complete, stopped = (tempfile.mkdtemp(prefix="stopped-", dir="/tmp") for _ in range(2))
+    first = {r[0]: tuple(r[1:]) for r in job(spark, sf0001, complete).collect()}
+    # What a run leaves that stopped while it wrote payments: sellers in place, payments staged.
+    shutil.copytree(f"{complete}/tables/sellers", f"{stopped}/tables/sellers")
+    shutil.copytree(f"{complete}/tables/payments", f"{stopped}/tables/_staging/unfinished")
+    again = {r[0]: tuple(r[1:]) for r in job(spark, sf0001, stopped).collect()}
+    assert again == first
+    for name, df in loaded_tables(spark, f"{stopped}/tables").items():
+        assert df.count() == first[name][0], name
 
 
 def test_new_files_make_a_new_batch(spark, sf0001):

@@ -73,10 +73,12 @@ def test_any_order_of_batches_gives_the_same_table(spark):
 def test_uncommitted_version_is_ignored(spark):
     table = tempfile.mkdtemp(prefix="orders-", dir="/tmp")
     merge_into(spark, table, orders(spark, [("a", "c1", "shipped", T0, T1, T2, None, EST)]))
-    shutil.copytree(f"{table}/version=1", f"{table}/version=2", ignore=shutil.ignore_patterns("*_SUCCESS*", "part-*"))
-    second = merge_into(spark, table, orders(spark, [("b", "c2", "created", T0, None, None, None, EST)]))
-    assert sorted(r.order_id for r in second.collect()) == ["a", "b"]
-    assert os.path.exists(f"{table}/version=2/_SUCCESS")
+    first, second = (f"{table}/version={n:010d}" for n in (1, 2))
+    shutil.copytree(first, second, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    stopped = os.listdir(second)
+    merged = merge_into(spark, table, orders(spark, [("b", "c2", "created", T0, None, None, None, EST)]))
+    assert sorted(r.order_id for r in merged.collect()) == ["a", "b"]
+    assert set(stopped) < set(os.listdir(second))
 
 
 def test_full_table_gives_one_row_per_order(spark, sf001):
