@@ -9,7 +9,8 @@ Counting is exact and never enumerates every pair inside a very large order:
 3. Larger baskets are counted without enumerating their pairs. With ``G`` large
    baskets, a pair seen in small baskets can qualify only if its small-basket count is at
    least ``min_orders - G``; for just those candidates, the large baskets holding both
-   products are counted with two equi-joins.
+   products are counted with two equi-joins. The first one lists the baskets of the pair's
+   rarer product, so a very popular product's baskets are not listed for each of its pairs.
 4. A pair seen only in large baskets needs ``min_orders`` large baskets in common. Such
    pairs are found with a prefix filter: order the large baskets by size, and let each
    product keep all of its large baskets except its last ``min_orders - 1``. Two products
@@ -92,19 +93,26 @@ def products_bought_together(
     small = sized.filter(F.col("basket_size") <= basket_limit).select("order_id", "product_id")
     large = sized.filter(F.col("basket_size") > basket_limit).select("order_id", "product_id")
     counts = _pairs_within(small)
+    sup_a = support.select(F.col("product_id").alias("product_a"), F.col("orders_p").alias("orders_a"))
+    sup_b = support.select(F.col("product_id").alias("product_b"), F.col("orders_p").alias("orders_b"))
 
     large_baskets = large.select("order_id").distinct().count()
     if large_baskets:
-        in_a = large.select("order_id", F.col("product_id").alias("product_a"))
-        in_b = large.select("order_id", F.col("product_id").alias("product_b"))
+        holds_rarer = large.select("order_id", F.col("product_id").alias("rarer"))
+        holds_other = large.select("order_id", F.col("product_id").alias("other"))
         candidates = counts.filter(F.col("orders_together") >= min_orders - large_baskets)
         pairs = candidates.select("product_a", "product_b")
         if large_baskets >= min_orders:
             pairs = pairs.unionByName(_large_only_candidates(sized, basket_limit, min_orders))
             pairs = pairs.distinct()
+        a_is_rarer = F.col("orders_a") <= F.col("orders_b")
         large_hits = (
-            pairs.join(in_a, "product_a")
-            .join(in_b, ["order_id", "product_b"])
+            pairs.join(sup_a, "product_a")
+            .join(sup_b, "product_b")
+            .withColumn("rarer", F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")))
+            .withColumn("other", F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")))
+            .join(holds_rarer, "rarer")
+            .join(holds_other, ["order_id", "other"])
             .groupBy("product_a", "product_b")
             .agg(F.count(F.lit(1)).alias("large_together"))
         )
@@ -121,8 +129,6 @@ def products_bought_together(
             )
         )
 
-    sup_a = support.select(F.col("product_id").alias("product_a"), F.col("orders_p").alias("orders_a"))
-    sup_b = support.select(F.col("product_id").alias("product_b"), F.col("orders_p").alias("orders_b"))
     return (
         counts.filter(F.col("orders_together") >= min_orders)
         .join(sup_a, "product_a")

@@ -35,31 +35,15 @@ def live_orders(shop_orders: DataFrame) -> DataFrame:
     return shop_orders.filter(is_live())
 
 
-def live_order_totals(t, *order_columns: str, with_time: bool = False) -> DataFrame:
+def live_order_totals(t, *order_columns: str) -> DataFrame:
     """Live order rows joined to their per-order line totals.
 
     One row per live ``shop_orders`` row that has at least one line; repeated order rows
     stay repeated, so each one counts its lines again, as a flat join would. Keeps
-    ``order_columns`` of the order and the totals of :func:`order_line_totals`. With
-    ``with_time``, rows without a purchase time are dropped and ``sale_month`` is added.
+    ``order_columns`` of the order and the totals of :func:`order_line_totals`.
     """
-    orders = live_orders(t.shop_orders)
-    cols = list(dict.fromkeys(["order_id", *order_columns]))
-    if with_time:
-        orders = orders.filter(F.col("order_purchase_timestamp").isNotNull())
-        if "order_purchase_timestamp" not in cols:
-            cols.append("order_purchase_timestamp")
-    joined = orders.select(*cols).join(order_line_totals(t.order_items), "order_id")
-    if with_time:
-        joined = joined.withColumn("sale_month", month_start("order_purchase_timestamp"))
-    return joined
-
-
-def live_lines(t, *order_columns: str) -> DataFrame:
-    """Order lines of live orders: every ``order_items`` row joined to every live
-    ``shop_orders`` row with its ``order_id``, keeping ``order_columns`` of the order."""
     orders = live_orders(t.shop_orders).select(*dict.fromkeys(["order_id", *order_columns]))
-    return t.order_items.join(orders, "order_id")
+    return orders.join(order_line_totals(t.order_items), "order_id")
 
 
 def live_order_months(t) -> DataFrame:

@@ -13,6 +13,7 @@ from bazaar.functions.workspace import STATE_SETTING
 from bazaar.plans import report
 from bazaar.sources.catalog import check_readable, default_batch_id, loaded_tables, read_quarantine
 from bazaar.sources.schema import PRIMARY_KEYS, TABLE_NAMES, string_columns, string_limit
+from bazaar.sources.tables import catalog_tables
 from bazaar.streaming.totals import streaming_order_status_counts
 from tests.helpers import normalized
 
@@ -56,6 +57,7 @@ def test_catalog_tables_see_loaded_rows(spark, folder):
     report.load_job(spark, folder, location)
     database = report._database_for(location)
     assert spark.table(f"`{database}`.`sellers`").count() == file_rows(folder, "sellers")
+    assert catalog_tables(spark, database).payments.count() == file_rows(folder, "payments")
 
 
 def test_quarantine_splits_every_row_once(spark, folder):
