products_bought_together: shuffle the order lines once

Symptom: products_bought_together shuffled many times the size of the order lines that it reads.
Evidence: on 0.03 GB of order lines it read them five times (4,752,990 rows) and wrote 383 MB of shuffle (527 MB read). Product counts and pairs each deduplicated the lines, and counting large baskets repeated all of it.
Fix: product counts and pairs now share one deduplicated set of lines, a window gives basket sizes where the pairs are joined, and large baskets are counted only if some order has more lines than the limit.
Effect: at 1 GB of input CPU 700 -> 280 s, shuffle 3.86 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.31 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 388 -> 206 MB; at 6 GB of input CPU 1960 -> 999 s, shuffle 22.94 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 1.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 571 -> 336 MB; with hot keys, at 1 GB of input CPU 523 -> 343 s, shuffle 3.85 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -75,28 +75,33 @@ def products_bought_together(
     ``total_orders`` counts orders with at least one non-null product. Any order status
     counts; repeated lines add nothing.
     """
-    baskets = (
-        t.order_items.filter(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .distinct()
-    )
-    support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_p"))
-    total_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    lines = t.order_items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    # Support and pairs read the same distinct rows, so Spark shuffles them once. Lines without
+    # an order count together as one order of their product, but pair with nothing.
+    baskets = lines.filter(F.col("order_id").isNotNull()).distinct()
+    unplaced = lines.filter(F.col("order_id").isNull()).distinct()
+    support = baskets.unionByName(unplaced).groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_p"))
     frequent = baskets.join(
         support.filter(F.col("orders_p") >= min_orders).select("product_id"),
         "product_id",
         "left_semi",
     )
-    sized = frequent.join(
-        frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size")), "order_id"
-    )
-    small = sized.filter(F.col("basket_size") <= basket_limit).select("order_id", "product_id")
+    # The window leaves the rows dealt and sorted by order, which the pairs' join goes on with.
+    sized = frequent.withColumn("basket_size", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    small = sized.filter(F.col("basket_size").between(2, basket_limit)).select("order_id", "product_id")
     large = sized.filter(F.col("basket_size") > basket_limit).select("order_id", "product_id")
     counts = _pairs_within(small)
     sup_a = support.select(F.col("product_id").alias("product_a"), F.col("orders_p").alias("orders_a"))
     sup_b = support.select(F.col("product_id").alias("product_b"), F.col("orders_p").alias("orders_b"))
 
-    large_baskets = large.select("order_id").distinct().count()
+    total_orders, long_orders = (
+        lines.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.count("order_id"), F.count_if(F.col("lines") > basket_limit))
+        .first()
+    )
+    # Only an order with more lines than the limit can hold more products than that.
+    large_baskets = large.select("order_id").distinct().count() if long_orders else 0
     if large_baskets:
         holds_rarer = large.select("order_id", F.col("product_id").alias("rarer"))
         holds_other = large.select("order_id", F.col("product_id").alias("other"))

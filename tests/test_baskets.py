@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from bazaar.operators.baskets import products_bought_together
+from bazaar.plans import jobs
 from bazaar.sources.tables import frames_to_tables
 
 
@@ -70,3 +71,28 @@ def test_matches_brute_force(spark, large_orders, layout):
     for k, v in expected.items():
         assert got[k][:3] == v[:3]
         assert got[k][3] == pytest.approx(v[3])
+
+
+@pytest.mark.parametrize("basket_limit", [2, 100])
+def test_lines_without_order_or_product(spark, basket_limit):
+    orders = [(f"o{i}", p) for i in range(3) for p in ("a", "b", "b")]
+    # Lines made up for the test: no order, no product, a product alone, a long basket of repeats.
+    odd = [(None, "a"), (None, "a"), (None, "b"), ("o9", None), ("o8", "a"), *[("o7", "c")] * 5]
+    rows = [(o, i, p, "s", datetime(2018, 1, 1), None, None) for i, (o, p) in enumerate(orders + odd)]
+    t = frames_to_tables(spark, {"order_items": rows})
+    got = [tuple(r) for r in products_bought_together(t, min_orders=3, basket_limit=basket_limit).collect()]
+    # The lines without an order count as one order of a and of b, but not as an order of the shop.
+    assert got == [("a", "b", 3, 5, 4, pytest.approx(3 * 5 / (5 * 4)))]
+
+
+def test_support_and_pairs_share_one_scan(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        pairs = jobs.products_bought_together(spark, sf001)
+        pairs.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    final = "".join(part.split("== Initial Plan ==")[0] for part in plan.split("== Final Plan =="))
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "isnull(order_id" not in line]
+    assert len(scans) == 1, plan
