@@ -260,18 +260,28 @@ ORDER BY product_category_name NULLS LAST, product_id
 
 
 def column_profiles(df: DataFrame, table: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and extremes of every column, from one aggregate."""
+    """Rows, nulls, exact distinct values and extremes of every column, from one scan.
+
+    Each column is first reduced to its distinct values with their number of rows. Counts alone
+    are kept while doing so, so that Spark hashes the rows instead of sorting them all.
+    """
+    values = df.groupingSets([[df[c]] for c in df.columns], *df.columns).agg(
+        F.grouping(df.columns[0]).alias("_other_column"), F.count("*").alias("_rows")
+    )
+    n_rows = F.coalesce(F.sum(F.when(F.col("_other_column") == 0, F.col("_rows"))), F.lit(0))
 
     def profile(c: str) -> Column:
+        """Of the values of ``c``, which is null in the rows of the other columns."""
+        n_filled = F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("_rows"))), F.lit(0))
         return F.struct(
             F.lit(c).alias("column_name"),
-            (F.count("*") - F.count(c)).alias("n_nulls"),
-            F.count_distinct(c).alias("n_distinct"),
+            (n_rows - n_filled).alias("n_nulls"),
+            F.count(c).alias("n_distinct"),
             F.min(c).cast("string").alias("min_value"),
             F.max(c).cast("string").alias("max_value"),
         )
 
-    profiles = df.agg(F.count("*").alias("n_rows"), F.array(*map(profile, df.columns)).alias("columns"))
+    profiles = values.agg(n_rows.alias("n_rows"), F.array(*map(profile, df.columns)).alias("columns"))
     rows = profiles.select(F.lit(table).alias("table_name"), "n_rows", F.explode("columns").alias("c"))
     return rows.select("table_name", "c.column_name", "n_rows", "c.n_nulls", "c.n_distinct", "c.min_value", "c.max_value")
 

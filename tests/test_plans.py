@@ -69,6 +69,11 @@ def test_top_k_merges_per_task_results(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_profiles_hash_their_rows(spark, sf0001):
+    """Sorting every value of every column would need room for all of them, repeated ones too."""
+    assert "Sort [" not in plan_of(jobs.profile_marketplace_tables(spark, sf0001))
+
+
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 

@@ -249,3 +249,12 @@ def test_profiles_equal_plain_counts(tables, spark):
             assert got[name, c] == (len(rows), len(rows) - len(values), len(set(values)), *written), (name, c)
     empty = quality.column_profiles(t.sellers.limit(0), "sellers").collect()
     assert [tuple(r)[2:] for r in empty] == [(0, 0, 0, None, None)] * 2
+
+
+def test_profile_of_nulls_and_repeated_rows(spark):
+    df = spark.createDataFrame([("b", None, 2), ("b", None, 2), (None, None, 10), ("", None, None)], "a string, b string, c int")
+    assert [tuple(r) for r in quality.column_profiles(df, "t").collect()] == [
+        ("t", "a", 4, 1, 2, "", "b"),
+        ("t", "b", 4, 4, 0, None, None),
+        ("t", "c", 4, 1, 2, "2", "10"),
+    ]
