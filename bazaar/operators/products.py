@@ -91,7 +91,8 @@ ORDER BY price DESC, product_id
 """
 
 
-def _product_price_stats(t: Tables) -> DataFrame:
+def product_price_stats(t: Tables) -> DataFrame:
+    """Lowest and highest price, price sum and number of priced lines per ``product_id``."""
     return t.order_items.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -108,7 +109,7 @@ def category_price_spread(t: Tables, min_spread: float = 500) -> DataFrame:
     """
     spread = (F.max("max_price") - F.min("min_price")).cast("decimal(38,2)")
     return (
-        _product_price_stats(t)
+        product_price_stats(t)
         .join(_categories(t).filter(F.col("product_category_name").isNotNull()), "product_id")
         .groupBy("product_category_name")
         .agg(spread.alias("price_difference"))
@@ -124,7 +125,7 @@ def category_price_stats(t: Tables) -> DataFrame:
     twice. The mean is exact and rounded once to 2 decimals. Ordered by mean descending.
     """
     return (
-        _product_price_stats(t)
+        product_price_stats(t)
         .join(_categories(t), "product_id")
         .groupBy("product_category_name")
         .agg(

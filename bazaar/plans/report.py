@@ -11,11 +11,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions import versions
 from bazaar.functions.workspace import job_folder
 from bazaar.operators import customers, payments, products, quality, trends
+from bazaar.operators.lines import order_line_totals
 from bazaar.sources.catalog import (
     create_marketplace_tables,
     load_marketplace_tables,
@@ -48,6 +50,15 @@ REPORT_ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+def shared_results(t: Tables) -> list[DataFrame]:
+    """What several analyses of the report start from: one row per order and one per product.
+
+    Spark holds the shuffle files of a kept result as long as the result itself, so only those
+    belong here that save much more reading than they take of the disks.
+    """
+    return [order_line_totals(t.order_items), products.product_price_stats(t)]
+
+
 def _database_for(location: str) -> str:
     return "marketplace_" + uuid.uuid5(uuid.NAMESPACE_URL, location).hex[:12]
 
@@ -89,9 +100,15 @@ def marketplace_report(
     location = location or job_folder(spark, "marketplace_report")
     load_job(spark, source, location, batch_id)
     tables = loaded_tables(spark, f"{location}/tables")
+    # Spark reads a kept result wherever an analysis contains the same plan.
+    shared = [df.persist(StorageLevel.DISK_ONLY) for df in shared_results(tables)]
     written = []
-    for name, analysis in REPORT_ANALYSES.items():
-        written.append((name, versions.publish(analysis(tables), f"{location}/results/{name}").count()))
+    try:
+        for name, analysis in REPORT_ANALYSES.items():
+            written.append((name, versions.publish(analysis(tables), f"{location}/results/{name}").count()))
+    finally:
+        for df in shared:
+            df.unpersist()
     return spark.createDataFrame(written, "analysis_name string, rows_written bigint")
 
 

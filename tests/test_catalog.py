@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import shutil
 import tempfile
@@ -13,9 +14,10 @@ from bazaar.functions.workspace import STATE_SETTING
 from bazaar.plans import report
 from bazaar.sources.catalog import check_readable, default_batch_id, loaded_tables, read_quarantine
 from bazaar.sources.schema import PRIMARY_KEYS, TABLE_NAMES, string_columns, string_limit
-from bazaar.sources.tables import catalog_tables
+from bazaar.sources.tables import catalog_tables, load_tables
 from bazaar.streaming.totals import streaming_order_status_counts
 from tests.helpers import normalized
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -87,8 +89,6 @@ def test_report_writes_every_analysis(spark, folder):
     location = tempfile.mkdtemp(prefix="report-", dir="/tmp")
     first = {r.analysis_name: r.rows_written for r in report.marketplace_report(spark, folder, location).collect()}
     assert list(first) == list(report.REPORT_ANALYSES)
-    from bazaar.sources.tables import load_tables
-
     direct = load_tables(spark, folder)
     for name, analysis in report.REPORT_ANALYSES.items():
         assert first[name] == analysis(direct).count(), name
@@ -102,6 +102,38 @@ def test_report_writes_every_analysis(spark, folder):
         report.read_result(spark, location, "unknown")
 
 
+def test_report_analyses_start_from_shared_results(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    shared = [df.persist() for df in report.shared_results(t)]
+    try:
+        plans = {name: plan_of(analysis(t)) for name, analysis in report.REPORT_ANALYSES.items()}
+    finally:
+        for df in shared:
+            df.unpersist()
+    reading = {name for name, plan in plans.items() if "InMemoryTableScan" in plan}
+    assert reading >= {
+        "top_sales_months",
+        "category_price_spread",
+        "payment_mix_by_order_value",
+        "category_price_stats",
+        "seasonal_sales",
+        "monthly_revenue",
+        "top_customers_by_avg_value",
+        "monthly_growth_by_payment_type",
+    }
+
+
+def test_report_keeps_no_shared_results(spark, sf0001, monkeypatch):
+    def fail(t):
+        raise ArithmeticError
+
+    for analyses in ({"monthly_revenue": report.REPORT_ANALYSES["monthly_revenue"]}, {"failing": fail}):
+        monkeypatch.setattr(report, "REPORT_ANALYSES", analyses)
+        with contextlib.suppress(ArithmeticError):
+            report.marketplace_report(spark, sf0001, tempfile.mkdtemp(prefix="shared-", dir="/tmp"))
+        assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 @pytest.mark.parametrize("job", [report.load_job, report.quarantine_job])
 def test_a_load_stopped_before_its_ledger_entry_adds_nothing_twice(spark, sf0001, job):
     complete, stopped = (tempfile.mkdtemp(prefix="stopped-", dir="/tmp") for _ in range(2))
